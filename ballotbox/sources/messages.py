@@ -18,12 +18,15 @@ from ballotbox.functions.codec import decode_payload, is_json_object, parse_json
 MESSAGE_ID = ["partition", "offset"]
 
 
-def vote_events(messages: DataFrame, *, with_validity: bool = False) -> DataFrame:
+def vote_events(messages: DataFrame, *, with_validity: bool = False,
+                distinct: bool = True) -> DataFrame:
     """One row per distinct message with the fields of its vote event.
 
     A NULL or unparsable value gives NULL in every event field; integer fields
     hold only JSON integers. The JSON is parsed before the copies are removed
-    so that the shuffle carries only the parsed fields a query uses.
+    so that the shuffle carries only the parsed fields a query uses. Jobs whose
+    result ignores repeats (sketches, minimums) pass ``distinct=False`` and skip
+    that shuffle.
     """
     text = decode_payload("value")
     event = parse_json(text, schemas.VOTE_EVENT)
@@ -31,7 +34,8 @@ def vote_events(messages: DataFrame, *, with_validity: bool = False) -> DataFram
     cols += [event[name].alias(name) for name in schemas.VOTE_EVENT_FIELDS]
     if with_validity:
         cols.append(is_json_object(text).alias("is_object"))
-    return messages.select(*cols).dropDuplicates(MESSAGE_ID)
+    parsed = messages.select(*cols)
+    return parsed.dropDuplicates(MESSAGE_ID) if distinct else parsed
 
 
 def tally_rows(messages: DataFrame) -> DataFrame:
