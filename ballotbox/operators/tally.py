@@ -64,19 +64,23 @@ def enriched_tally(events: DataFrame, dimension: DataFrame) -> DataFrame:
     return enrich_counts(votes_per_candidate(events), dimension)
 
 
-def latest_tally(rows: DataFrame) -> DataFrame:
+def latest_tally(rows: DataFrame, preference: list[str] | None = None,
+                 keep_order_columns: bool = False) -> DataFrame:
     """One row per (constituency_id, candidate_id): the preferred changelog row.
 
-    ``rows`` holds decoded changelog rows with partition, offset and timestamp.
-    The choice is a max over a total order, so message order, replays and
-    repeats do not change it, and the aggregation combines map-side.
+    ``rows`` holds decoded changelog rows with the ``preference`` columns
+    (default: vote_count, timestamp, partition, offset). The choice is a max over
+    a total order, so message order, replays and repeats do not change it, and
+    the aggregation combines map-side. ``keep_order_columns`` keeps the
+    preference columns so the result can be merged again later.
     """
-    payload = [c for c in schemas.TALLY_FIELDS if c not in TALLY_KEY + ["vote_count"]]
-    best = F.max(F.struct(*PREFERENCE, *payload)).alias("best")
-    return (rows.groupBy(*TALLY_KEY).agg(best)
-            .select(*TALLY_KEY, *[F.col(f"best.{c}").alias(c) for c in
-                                  ["vote_count"] + payload])
-            .select(*schemas.TALLY_FIELDS))
+    order = preference or PREFERENCE
+    payload = [c for c in schemas.TALLY_FIELDS if c not in TALLY_KEY + order]
+    best = F.max(F.struct(*order, *payload)).alias("best")
+    out = rows.groupBy(*TALLY_KEY).agg(best).select(
+        *TALLY_KEY, *[F.col(f"best.{c}").alias(c) for c in order + payload])
+    extra = [c for c in order if c not in schemas.TALLY_FIELDS] if keep_order_columns else []
+    return out.select(*schemas.TALLY_FIELDS, *extra)
 
 
 def tally_as_of(rows: DataFrame, at: str) -> DataFrame:

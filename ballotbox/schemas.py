@@ -38,6 +38,9 @@ TALLY_ROW = _fields("constituency_id string, candidate_id string, vote_count big
                     "state string")
 TALLY_FIELDS = [f.name for f in TALLY_ROW.fields]
 
+# Votes polled per constituency, as the live turnout count publishes it.
+VOTES_POLLED = _fields("constituency_id string, votes_polled bigint")
+
 # A message log in the shape a Kafka source yields.
 MESSAGE = _fields("key binary, value binary, topic string, partition int, offset bigint, "
                   "timestamp timestamp, timestamp_type int")
