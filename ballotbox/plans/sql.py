@@ -4,9 +4,11 @@ written once (``vote_events.sql``, ``tally_messages.sql``) and spliced in."""
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+# Shared decodings, spliced into other statements but not jobs of their own.
 _FRAGMENTS = ("vote_events", "tally_messages", "current_tally")
 
 
@@ -15,12 +17,10 @@ def _read(name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    """The SQL of ``name`` with the shared decodings substituted."""
+    """The SQL of ``name`` with every ``{other}`` statement substituted."""
     text = _read(name)
-    for fragment in _FRAGMENTS:
-        marker = "{" + fragment + "}"
-        if marker in text:
-            text = text.replace(marker, reference_sql(fragment))
+    for other in re.findall(r"\{(\w+)\}", text):
+        text = text.replace("{" + other + "}", reference_sql(other))
     return text
 
 

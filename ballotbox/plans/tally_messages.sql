@@ -4,7 +4,7 @@ WITH msg AS (
     SELECT "partition", "offset", "timestamp", try(decode(value)) AS s FROM tally_messages
 ), obj AS (
     SELECT "partition", "offset", "timestamp",
-           CASE WHEN json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS j
+           CASE WHEN json_valid(s) AND try(json_type(s)) = 'OBJECT' THEN s END AS j
     FROM msg
 )
 SELECT "partition", "offset", "timestamp", j IS NOT NULL AS is_object,

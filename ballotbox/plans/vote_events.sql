@@ -6,8 +6,8 @@ WITH msg AS (
     FROM vote_messages
 ), obj AS (
     SELECT "partition", "offset", "timestamp",
-           CASE WHEN json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS j,
-           CASE WHEN json_valid(s) AND json_type(s) = 'OBJECT' THEN true ELSE false END AS is_object
+           CASE WHEN json_valid(s) AND try(json_type(s)) = 'OBJECT' THEN s END AS j,
+           CASE WHEN json_valid(s) AND try(json_type(s)) = 'OBJECT' THEN true ELSE false END AS is_object
     FROM msg
 )
 SELECT "partition", "offset", "timestamp", is_object,
