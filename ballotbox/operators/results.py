@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from ballotbox.functions.text import pct_half_up
 
-_BY_VOTES = [F.col("vote_count").desc(), F.col("candidate_id").asc()]
+
+
+def _by_votes() -> list:
+    return [F.col("vote_count").desc(), F.col("candidate_id").asc()]
 
 
 def ranked_in_constituency(tally: DataFrame) -> DataFrame:
     """Adds ``rank``: 1-based position within constituency_id by votes, never tied."""
-    w = Window.partitionBy("constituency_id").orderBy(*_BY_VOTES)
+    w = Window.partitionBy("constituency_id").orderBy(*_by_votes())
     return tally.withColumn("rank", F.row_number().over(w))
 
 
@@ -149,7 +152,7 @@ def drilldown(tally: DataFrame, state: str, constituency_name: str | None = None
 def constituency_results(tally: DataFrame, state: str,
                          constituency_name: str | None = None) -> DataFrame:
     """The drill-down ordered by votes, positions from 0."""
-    w = Window.orderBy(*_BY_VOTES)
+    w = Window.orderBy(*_by_votes())
     return drilldown(tally, state, constituency_name).select(
         (F.row_number().over(w) - 1).cast("int").alias("position"), "constituency_id",
         "constituency_name", "candidate_id", "candidate_name", "party_name", "vote_count")
