@@ -15,8 +15,12 @@ def dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read_table(spark, tables_dir, "parties"))
 
 
+# The event fields a count needs.
+COUNT_FIELDS = ["id", "constituency_id", "candidate_id"]
+
+
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vote_events(read_table(spark, tables_dir, "vote_messages"))
+    return vote_events(read_table(spark, tables_dir, "vote_messages"), fields=COUNT_FIELDS)
 
 
 def enriched_tally(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def check_foreign_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     candidates = read_table(spark, tables_dir, "candidates")
     voters = read_table(spark, tables_dir, "voters")
-    events = (vote_events(read_table(spark, tables_dir, "vote_messages"), with_validity=True)
+    events = (vote_events(read_table(spark, tables_dir, "vote_messages"),
+                          fields=["id", "candidate_id"], with_validity=True)
               .filter("is_object"))
     return _union([
         q.check_foreign_key(candidates, "candidates", "party_id", keys("parties")),

@@ -18,24 +18,29 @@ from ballotbox.functions.codec import decode_payload, is_json_object, parse_json
 MESSAGE_ID = ["partition", "offset"]
 
 
-def vote_events(messages: DataFrame, *, with_validity: bool = False,
-                distinct: bool = True) -> DataFrame:
+def vote_events(messages: DataFrame, *, fields: list[str] | None = None,
+                with_validity: bool = False, distinct: bool = True) -> DataFrame:
     """One row per distinct message with the fields of its vote event.
 
     A NULL or unparsable value gives NULL in every event field; integer fields
-    hold only JSON integers. The JSON is parsed before the copies are removed
-    so that the shuffle carries only the parsed fields a query uses. Jobs whose
-    result ignores repeats (sketches, minimums) pass ``distinct=False`` and skip
-    that shuffle.
+    hold only JSON integers. Only ``fields`` are parsed and kept, next to
+    partition and offset; the default is every event field plus the arrival
+    ``timestamp``, which a list of fields includes only when it names it.
+
+    Copies of a message are identical rows, so removing them is a ``distinct``
+    over the kept columns: a hash aggregation that drops local copies before the
+    shuffle and carries only the parsed fields the job uses. Jobs whose result
+    ignores repeats (sketches, minimums) pass ``distinct=False`` and skip it.
     """
+    names = fields or ["timestamp", *schemas.VOTE_EVENT_FIELDS]
     text = decode_payload("value")
     event = parse_json(text, schemas.VOTE_EVENT)
-    cols = [F.col("partition"), F.col("offset"), F.col("timestamp")]
-    cols += [event[name].alias(name) for name in schemas.VOTE_EVENT_FIELDS]
+    cols = [F.col("partition"), F.col("offset")]
+    cols += [F.col(n) if n == "timestamp" else event[n].alias(n) for n in names]
     if with_validity:
         cols.append(is_json_object(text).alias("is_object"))
     parsed = messages.select(*cols)
-    return parsed.dropDuplicates(MESSAGE_ID) if distinct else parsed
+    return parsed.distinct() if distinct else parsed
 
 
 def tally_rows(messages: DataFrame) -> DataFrame:
