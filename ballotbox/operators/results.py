@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotbox.functions.text import pct_half_up
+from ballotbox.operators.ordering import number_rows
 
 
 
@@ -45,10 +46,11 @@ def constituency_leader(tally: DataFrame) -> DataFrame:
 
 def leaders_by_name(leaders: DataFrame) -> DataFrame:
     """Leaders numbered by constituency name, then id (NULLs first)."""
-    w = Window.orderBy(F.col("constituency_name").asc_nulls_first(),
-                       F.col("constituency_id").asc_nulls_first())
-    return leaders.select(F.row_number().over(w).alias("position"), "constituency_id",
-                          "constituency_name", "candidate_name", "party_name", "vote_count")
+    order = [F.col("constituency_name").asc_nulls_first(),
+             F.col("constituency_id").asc_nulls_first()]
+    return number_rows(leaders, order).select(
+        F.col("position").cast("int").alias("position"), "constituency_id",
+        "constituency_name", "candidate_name", "party_name", "vote_count")
 
 
 def margin_of_victory(tally: DataFrame) -> DataFrame:
@@ -152,9 +154,9 @@ def drilldown(tally: DataFrame, state: str, constituency_name: str | None = None
 def constituency_results(tally: DataFrame, state: str,
                          constituency_name: str | None = None) -> DataFrame:
     """The drill-down ordered by votes, positions from 0."""
-    w = Window.orderBy(*_by_votes())
-    return drilldown(tally, state, constituency_name).select(
-        (F.row_number().over(w) - 1).cast("int").alias("position"), "constituency_id",
+    rows = number_rows(drilldown(tally, state, constituency_name), _by_votes(), start=0)
+    return rows.select(
+        F.col("position").cast("int").alias("position"), "constituency_id",
         "constituency_name", "candidate_id", "candidate_name", "party_name", "vote_count")
 
 

@@ -93,3 +93,19 @@ def test_exported_json_parses_back(spark):
                                  "party_name": "A", "candidate_name": "c1", "state": "S"}
     kept = tally.select(row_to_json(*schemas.TALLY_FIELDS, keep_nulls=True).alias("v")).first()
     assert json.loads(kept["v"])["constituency_name"] is None
+
+
+def test_number_rows_matches_a_single_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from ballotbox.operators.ordering import number_rows
+    rnd = random.Random(3)
+    rows = [(rnd.choice(["a", "b", None, "c"]), i) for i in range(200)]
+    df = spark.createDataFrame(rows, "name string, k int")
+    order = [F.col("name").asc_nulls_first(), F.col("k").desc()]
+    for slices in (1, 4, 9):
+        got = {r["k"]: r["position"] for r in number_rows(df, order, slices=slices).collect()}
+        want = {r["k"]: r["p"] for r in
+                df.select("k", F.row_number().over(Window.orderBy(*order)).alias("p")).collect()}
+        assert got == want
