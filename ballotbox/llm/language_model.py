@@ -50,7 +50,7 @@ def _count(texts: DataFrame, of_pairs: bool) -> DataFrame:
             tokens, borders = text_tokens(batch.column("text"))
             held.append(pair_keys(tokens, borders)[0] if of_pairs else tokens)
             size += len(tokens)
-            if size > 4_000_000:
+            if size > 1_500_000:
                 yield _counts(held)
                 held, size = [], 0
         if held:
@@ -81,7 +81,7 @@ class CountFilter:
         """Byte and bit of each probe; all of an n-gram's lie in the segment it belongs to."""
         part = size // SEGMENTS
         start = (ngrams >> np.uint64(56)) * np.uint64(part)
-        spread = mix(ngrams + np.uint64(level) * PAIR)
+        spread = mix(ngrams + np.uint64(level * int(PAIR) & 0xFFFFFFFFFFFFFFFF))
         step = mix(spread) | np.uint64(1)
         for _ in range(PROBES):
             bit = (spread >> np.uint64(20)) % np.uint64(8 * part)
@@ -180,7 +180,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return stored(_count(texts, of_pairs=False), "word-counts")
 
 
-def learn(texts: DataFrame, words: DataFrame, filter_bytes: int = 32 << 20,
+def learn(texts: DataFrame, words: DataFrame, filter_bytes: int = 24 << 20,
           prior: float = 30.0) -> LanguageModel:
     """Fit the model on all ``texts``, whose :func:`word_counts` are ``words``.
 
@@ -196,7 +196,7 @@ def learn(texts: DataFrame, words: DataFrame, filter_bytes: int = 32 << 20,
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame,
-                frequent_words: int = 500_000) -> DataFrame:
+                frequent_words: int = 250_000) -> DataFrame:
     """Score the whole ``text`` of each row of ``docs``.
 
     Returns the columns of ``docs`` without ``text``, and ``n_tokens`` (words and one end),
@@ -224,7 +224,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame,
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, keys, times = shared.value
         keys, times = np.append(keys, ~np.uint64(0)), np.append(times, 0)
-        for batch in slices(batches, most_bytes=4 << 20):
+        for batch in slices(batches, most_bytes=1 << 20):
             tokens, borders = text_tokens(batch.column("text"))
             at = np.searchsorted(keys[:-1], tokens)
             common = keys[at] == tokens
