@@ -149,15 +149,15 @@ def build_filter(counts: DataFrame, most_bytes: int, least: int = 1) -> CountFil
 class LanguageModel:
     """Smoothed probabilities from the filters' counts.
 
-    A pair's estimate is mixed with that of its second word as if ``prior`` more tokens had
-    followed the first. Counts of pairs are rounded down and those of first words up, so the
-    probabilities after a word don't exceed 1 in sum.
+    The share of a pair among all that follows its first word has ``pair_weight``, the share of
+    the second word in the corpus has the rest. Counts of pairs are rounded down and those of
+    first words up, so the probabilities after a word don't exceed 1 in sum.
     """
 
     words: CountFilter
     pairs: CountFilter
     total: float  # of the words' quantised counts, plus 1 for each word and 1 for unknown ones
-    prior: float
+    pair_weight: float
 
     def log_probabilities(self, tokens: np.ndarray, borders: np.ndarray) -> np.ndarray:
         keys, before = pair_keys(tokens, borders)
@@ -172,7 +172,8 @@ class LanguageModel:
         pair = np.zeros(len(tokens))
         pair[able] = self.pairs.low(self.pairs.levels(keys[able]))
         pair = np.minimum(pair, np.minimum(most_before, most_own))  # a pair is no more frequent
-        return np.log10((pair + self.prior * single) / (most_before + self.prior))
+        weight = np.where(most_before > 0, self.pair_weight, 0.0)
+        return np.log10(weight * pair / np.maximum(most_before, 1) + (1 - weight) * single)
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -181,7 +182,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def learn(texts: DataFrame, words: DataFrame, filter_bytes: int = 24 << 20,
-          prior: float = 30.0) -> LanguageModel:
+          pair_weight: float = 0.1) -> LanguageModel:
     """Fit the model on all ``texts``, whose :func:`word_counts` are ``words``.
 
     Each of its two filters takes ``filter_bytes`` at most. Pairs that occur once are left to
@@ -192,7 +193,8 @@ def learn(texts: DataFrame, words: DataFrame, filter_bytes: int = 24 << 20,
     floor = F.pow(F.lit(LEVEL_BASE), F.floor(
         F.log(F.col("times") / held.least) / math.log(LEVEL_BASE) + 1e-9)) * held.least
     total = words.agg(F.sum(F.when(F.col("times") >= held.least, floor).otherwise(0) + 1)).first()[0]
-    return LanguageModel(held, build_filter(pairs, filter_bytes, least=2), (total or 0) + 1, prior)
+    return LanguageModel(held, build_filter(pairs, filter_bytes, least=2), (total or 0) + 1,
+                         pair_weight)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame,
