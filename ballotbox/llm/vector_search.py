@@ -10,6 +10,8 @@ Vectors are dealt into blocks of bounded size with a forest each; queries visit
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -35,34 +37,36 @@ class PrefixForest:
             found.append(np.packbits(bits, axis=2).view(">u4")[:, :, 0].T.astype(np.uint32))
         return np.concatenate(found, axis=1)
 
-    def candidates(self, strings: np.ndarray, least: int) -> np.ndarray:
-        """Mark the vectors under the query's prefixes, of the length that gives ``least`` of them.
+    def candidates(self, strings: np.ndarray, least: int) -> Iterator[np.ndarray]:
+        """For each query, mark ``least`` vectors or more that share the longest prefixes with it.
 
-        ``strings`` has the query's bit string in each tree.
+        ``strings`` has a row for each tree and a column for each query. All trees ascend
+        together from the longest prefix that any vector shares to ever shorter ones.
         """
-        marked = np.zeros(self.order.shape[1], bool)
-        for length in range(self._longest(strings), -1, -1):
-            low = strings >> np.uint32(BITS - length) << np.uint32(BITS - length) \
-                if length else np.zeros_like(strings)
-            high = low | np.uint32((1 << BITS - length) - 1)
-            spans = [(int(keys.searchsorted(a)), int(keys.searchsorted(b, "right")))
-                     for keys, a, b in zip(self.sorted, low, high)]
-            if length and sum(b - a for a, b in spans) < least:
-                continue  # all of them together are too few
-            for order, (begin, end) in zip(self.order, spans):
-                marked[order[begin:end]] = True
-            if np.count_nonzero(marked) >= least:
-                break
-        return marked
-
-    def _longest(self, strings: np.ndarray) -> int:
-        """The longest prefix that a query shares with a vector in any tree."""
-        best = 0
-        for keys, own in zip(self.sorted, strings):
-            at = int(keys.searchsorted(own))
-            for other in keys[max(0, at - 1):at + 1]:
-                best = max(best, BITS - int(own ^ other).bit_length())
-        return best
+        spans: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+        def under(length: int) -> tuple[np.ndarray, np.ndarray]:
+            """Where the vectors under each query's prefix begin and end in each tree."""
+            if length not in spans:
+                rest = np.uint32((1 << BITS - length) - 1)
+                pairs = [(keys.searchsorted(own & ~rest), keys.searchsorted(own | rest, "right"))
+                         for keys, own in zip(self.sorted, strings)]
+                spans[length] = tuple(np.array(side) for side in zip(*pairs))
+            return spans[length]
+
+        for query in range(strings.shape[1]):
+            marked = np.zeros(self.order.shape[1], bool)
+            for length in range(BITS, -1, -1):
+                begin, end = (side[:, query] for side in under(length))
+                if length and (end - begin).sum() < least:
+                    continue  # all trees together have too few
+                for number, order in enumerate(self.order):
+                    marked[order[begin[number]:end[number]]] = True
+                    if number % 8 == 7 and np.count_nonzero(marked) >= least:
+                        break
+                if np.count_nonzero(marked) >= least:
+                    break
+            yield marked
 
 
 def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
@@ -70,24 +74,26 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
     """Query id, vector id and inner product of the ``most`` best candidates of each query."""
     forest = PrefixForest(vectors, trees, seed)
     least = max(4 * most, int(share * len(ids)))
-    strings = forest.hashes(queries)
+    rough = vectors.astype(np.float32)  # ranks the candidates; the best are scored exactly
     found: tuple[list, list, list] = ([], [], [])
-    for number, query in enumerate(queries):
-        at = np.flatnonzero(forest.candidates(strings[:, number], least) & (ids != query_ids[number]))
-        scores = vectors[at] @ query
-        if len(at) > most:  # keep ties with the last
-            best = scores >= np.partition(scores, len(at) - most)[len(at) - most]
-            at, scores = at[best], scores[best]
+    for number, marked in enumerate(forest.candidates(forest.hashes(queries), least)):
+        query = queries[number]
+        at = np.flatnonzero(marked & (ids != query_ids[number]))
+        if len(at) > most:
+            scores = rough[at] @ query.astype(np.float32)
+            last = np.partition(scores, len(at) - most)[len(at) - most]
+            at = at[scores >= last - 1e-4 * max(1.0, abs(float(last)))]
+        scores = (vectors[at] * query).sum(axis=1)
         order = np.lexsort((ids[at], -scores))[:most]
-        at = at[order]
+        at, scores = at[order], scores[order]
         found[0].append(np.full(len(at), query_ids[number]))
         found[1].append(ids[at])
-        found[2].append((vectors[at] * query).sum(axis=1))
+        found[2].append(scores)
     return tuple(np.concatenate(part) if part else np.zeros(0) for part in found)
 
 
-def search(vectors: DataFrame, queries: DataFrame, most: int = 20, share: float = 0.55,
-           trees: int = 64, block: int = 10_000, seed: int = 1) -> DataFrame:
+def search(vectors: DataFrame, queries: DataFrame, most: int = 20, share: float = 0.5,
+           trees: int = 64, block: int = 20_000, seed: int = 1) -> DataFrame:
     """The ``most`` nearest vectors found for each query, by largest inner product.
 
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1,
