@@ -73,7 +73,7 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
             most: int, share: float, trees: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query id, vector id and inner product of the ``most`` best candidates of each query."""
     forest = PrefixForest(vectors, trees, seed)
-    least = max(4 * most, int(share * len(ids)))
+    least = max(50 * most, int(share * len(ids)))
     rough = vectors.astype(np.float32)  # ranks the candidates; the best are scored exactly
     found: tuple[list, list, list] = ([], [], [])
     for number, marked in enumerate(forest.candidates(forest.hashes(queries), least)):
@@ -100,7 +100,7 @@ def search(vectors: DataFrame, queries: DataFrame, most: int = 20, share: float
     ``vec_id`` and ``score``; ties go to the smaller id, and a query never finds its own id.
     Vectors that are null, zero, of another length than most, or that hold a null or
     non-finite component take no part, nor do null ids; of repeated ids each row counts.
-    ``share`` of a block's vectors are compared with a query; more trees and a larger share
+    ``share`` of a block's vectors, and 50 times ``most`` at least, are compared with a query; more trees and a larger share
     find more of the true neighbours. ``block`` bounds the vectors and queries of a task.
     """
     def usable(rows: DataFrame) -> DataFrame:
