@@ -24,7 +24,7 @@ from ballotbox.llm.components import components
 from ballotbox.llm.tables import stored
 from ballotbox.llm.words import hash_words, mix, shingles, slices
 
-SPARE = 2  # parts in addition, so that up to so many empty ones needn't be compared
+SPARE = 2  # up to so many empty parts needn't be compared
 
 
 def set_key(own: np.ndarray) -> int:
@@ -38,67 +38,81 @@ def text_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[p
 
 
 @lru_cache(maxsize=100_000)
-def part_counts(size: int, percent: int) -> tuple[int, ...]:
-    """Into how many parts to cut a set of ``size``: for pairs in which it is the larger or smaller.
+def differences(size: int, percent: int) -> tuple[int, ...]:
+    """In how many n-grams linked sets can differ, for the classes of pairs with one of ``size``.
 
     Sizes fall into classes such that linked sets are in the same or in neighbouring ones. Sets
     whose smaller one has at most ``top`` members differ in at most top * (100 / percent - 1).
     """
-    counts, first = [], 1
+    most, first = [], 1
     while first <= size:
         top = first * 100 // percent
-        counts.append(top * (100 - percent) // percent + 1 + SPARE)
+        most.append(top * (100 - percent) // percent)
         first = top + 1
-    return tuple(counts[-2:])
+    return tuple(dict.fromkeys(most[-2:]))
 
 
-def signatures(own: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a set; sets that link share one at least."""
-    found = []
-    for parts in dict.fromkeys(part_counts(len(own), percent)):
-        if parts == 1 + SPARE:  # no difference is allowed: the whole set is the part
-            found.append(mix(own.sum(keepdims=True)))
+def signatures(own: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Hashes of the parts of a set, and how many of them linked sets have in common at least."""
+    for most in differences(len(own), percent):
+        if not most:  # no difference is allowed: the whole set is the part
+            yield mix(own.sum(keepdims=True)), 1
             continue
+        common = 1 + most // 4
+        parts = most + common + SPARE
         part = ((own >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-        sums = np.add.reduceat(own, first)
-        filled = part[first]
-        if parts - len(filled) > SPARE:
+        sums, filled = np.add.reduceat(own, first), part[first]
+        if parts - len(filled) > SPARE:  # too many empty ones to leave them out
+            sums, held = np.zeros(parts, np.uint64), sums
+            sums[filled.astype(np.int64)] = held
             filled = np.arange(parts, dtype=np.uint64)
-            sums = np.zeros(parts, np.uint64)
-            sums[part[first].astype(np.int64)] = np.add.reduceat(own, first)
-        found.append(mix(sums + (filled + np.uint64(parts << 32)) * np.uint64(0x9E3779B97F4A7C15)))
-    return np.concatenate(found)
+        yield mix(sums + (filled + np.uint64(parts << 32)) * np.uint64(0x9E3779B97F4A7C15)), common
+
+
+def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link neighbours with an equal part, in rows sorted by part."""
+    last = np.zeros((3, 0), np.int64)
+    for batch in batches:
+        rows = np.concatenate([last, np.stack([x.to_numpy() for x in batch.columns])], axis=1)
+        linked = np.flatnonzero((rows[0, 1:] == rows[0, :-1]) & (rows[1, 1:] != rows[1, :-1]))
+        last = rows[:, -1:]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (rows[0, linked], rows[2, linked], rows[1, linked], rows[1, linked + 1])],
+            ["part", "common", "a", "b"])
+
+
+def _chained(parts: DataFrame) -> DataFrame:
+    return (parts.select("part", "own", "common").repartition("part").sortWithinPartitions("part", "own")
+            .mapInArrow(_chain, "part long, common long, a long, b long"))
 
 
 def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that chain all sets with an equal part."""
+    """Links ``a``, ``b`` that chain all sets with an equal part.
+
+    A set takes part only if it has as many parts in common with others as a link demands, so
+    a passage that many documents share doesn't bring them together.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task's rows send their parts once
         for _, sets in text_sets(batches, width):
-            keys, parts = [], []
-            for own in sets:
-                if len(own) and (key := set_key(own)) not in seen:
-                    seen.add(key)
-                    parts.append(signatures(own, percent))
-                    keys.append(np.full(len(parts[-1]), key))
-            if keys:
+            found = [(parts, np.full(len(parts), key), np.full(len(parts), common))
+                     for own in sets
+                     if len(own) and (key := set_key(own)) not in seen and not seen.add(key)
+                     for parts, common in signatures(own, percent)]
+            if found:
+                parts, keys, common = map(np.concatenate, zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(parts).view(np.int64)), pa.array(np.concatenate(keys))],
-                    ["part", "own"])
-
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.zeros((2, 0), np.int64)
-        for batch in batches:
-            part, own = np.concatenate([last, np.stack([x.to_numpy() for x in batch.columns])], axis=1)
-            linked = (part[1:] == part[:-1]) & (own[1:] != own[:-1])
-            links = np.unique(np.stack([own[1:][linked], own[:-1][linked]]), axis=1)
-            last = np.array([[part[-1]], [own[-1]]]) if len(part) else last
-            yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
-
-    return (docs.select("text").mapInArrow(cut, "part long, own long").repartition("part")
-            .sortWithinPartitions("part", "own").mapInArrow(chain, "a long, b long"))
+                    [pa.array(parts.view(np.int64)), pa.array(keys), pa.array(common)],
+                    ["part", "own", "common"])
+
+    links = stored(_chained(docs.select("text").mapInArrow(cut, "part long, own long, common long")),
+                   "equal-parts")
+    members = links.select("part", "common", F.explode(F.array("a", "b")).alias("own")).distinct()
+    able = (members.groupBy("own", "common").agg(F.count("*").alias("n")).where("n >= common")
+            .select("own", "common"))
+    return _chained(members.join(able, ["own", "common"])).select("a", "b").distinct()
 
 
 class Search:
