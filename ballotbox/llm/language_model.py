@@ -221,8 +221,6 @@ def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame,
     order = np.argsort(keys)
     shared = spark.sparkContext.broadcast(
         (model, keys[order], common.column("times").to_numpy()[order]))
-    others = [name for name in docs.columns if name != "text"]
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, keys, times = shared.value
         keys, times = np.append(keys, ~np.uint64(0)), np.append(times, 0)
@@ -240,11 +238,12 @@ def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame,
                                             pa.array(tokens[~common].view(np.int64)))
             names = ["n_tokens", "n_common", "common_score", "score", "rare"]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in others), *map(pa.array, columns), rare],
-                [*others, *names])
+                [batch.column("row"), batch.column("given"), *map(pa.array, columns), rare],
+                ["row", "given", *names])
 
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), *docs.columns)
-    others = ["row", *others]
+    results = ("text", "n_tokens", "n_known", "base_score", "score")
+    given = F.struct(F.lit(0).alias("_"), *(name for name in docs.columns if name not in results))
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), given.alias("given"), "text")
     added = StructType.fromDDL("n_tokens long, n_common long, common_score double, "
                                "score double, rare array<long>")
     kinds = StructType(numbered.drop("text").schema.fields + added.fields)
@@ -253,7 +252,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame,
             .groupBy("row").agg(F.count("*").alias("n_rare"),
                                 F.sum(F.log10(F.col("times") + 1)).alias("rare_score")))
     return (scored.drop("rare").join(rare, "row", "left")
-            .select(*others[1:], "n_tokens",
+            .select("given.*", "n_tokens",
                     (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
                     (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))
-                     - F.col("n_tokens") * scale).alias("base_score"), "score"))
+                     - F.col("n_tokens") * scale).alias("base_score"), "score").drop("_"))

@@ -9,13 +9,17 @@ can be that close, so only they yield variants.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotbox.llm.tables import stored
 
 KEY = ["k1", "k2"]
-FIRST = F.struct("doc", "content", "line")
+
+
+def _place() -> Column:
+    """Where a line stands, in the order in which lines are kept."""
+    return F.struct("doc", "content", "line")
 
 
 def _documents(docs: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
             .withColumns({"k1": F.xxhash64("words"), "k2": F.xxhash64(F.lit(1), "words")}))
 
 
-def _halves() -> F.Column:
+def _halves() -> Column:
     """Hashes of the line's first and last words, so many that one edit spares one of both.
 
     Their number is the largest power of two up to half the length; a line also gives those
@@ -88,18 +92,18 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """``doc``, ``content`` and ``removed``, the sorted numbers of the lines that repeat earlier ones."""
     lines = _lines(docs, min_words)
     distinct = stored(lines.withColumn("half", _halves()).groupBy(*KEY).agg(
-        F.min(FIRST).alias("first"), F.count("*").alias("copies"), F.first("half").alias("half")),
+        F.min(_place()).alias("first"), F.count("*").alias("copies"), F.first("half").alias("half")),
         "distinct-lines")
     halves = distinct.select(*KEY, F.explode("half").alias("half"))
     shared = stored(halves.groupBy("half").count().where("count > 1").select("half"), "shared-halves")
     close = stored(halves.join(shared, "half").select(*KEY).distinct(), "close-lines")
-    texts = stored(lines.select(*KEY, FIRST.alias("first"), "n", "words")
+    texts = stored(lines.select(*KEY, _place().alias("first"), "n", "words")
                    .join(close.join(distinct.select(*KEY, "first"), KEY), [*KEY, "first"]), "line-texts")
     near = _near_repetitions(texts.dropDuplicates(["first"])).withColumn("near", F.lit(True))
     repeated = stored(distinct.join(near, "first", "left").where("copies > 1 or near")
                       .select(*KEY, "first", "near"), "repeated-lines")
     return (lines.select("doc", "content", "line", *KEY).join(repeated, KEY)
-            .where(F.coalesce("near", F.lit(False)) | (FIRST != F.col("first")))
+            .where(F.coalesce("near", F.lit(False)) | (_place() != F.col("first")))
             .groupBy("doc", "content").agg(F.array_sort(F.collect_set("line")).alias("removed")))
 
 

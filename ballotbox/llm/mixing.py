@@ -107,8 +107,9 @@ def mix(docs: DataFrame, quotas: dict, repeats: int = 2, seed: int = 0, leaf: in
     """
     members = F.array_sort(F.array_distinct(F.coalesce("sources", F.array().cast("array<string>"))))
     order = F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(seed)), 64 - HASH_BITS)
-    rows = stored(docs.withColumns({"set_key": F.to_json(members), "members": members,
-                                    "draw": order}), "mixing")
+    given = F.struct(*(name for name in docs.columns if name != "copies")).alias("given")
+    rows = stored(docs.select("doc_id", "size", F.to_json(members).alias("set_key"),
+                              members.alias("members"), order.alias("draw"), given), "mixing")
     sums = (rows.where("size > 0").groupBy("set_key").agg(
         F.first("members").alias("members"), F.sum("size").alias("size"),
         F.count("*").alias("rows")).limit(most_sets + 1).collect())
@@ -153,8 +154,7 @@ def mix(docs: DataFrame, quotas: dict, repeats: int = 2, seed: int = 0, leaf: in
     border = joined.where("size > 0 and wanted > 0 and draw >= low and draw < high")
     chosen = border.withColumn("copies", F.col("rounds").cast("int"))
     chosen = chosen.groupBy("set_key").applyInArrow(_fill, chosen.schema)
-    extra_columns = ("set_key", "draw", "rounds", "wanted", "low", "high")
-    return plain.unionByName(chosen).drop(*extra_columns)
+    return plain.unionByName(chosen).select("given.*", "copies")
 
 
 def _fill(table: pa.Table) -> pa.Table:
