@@ -123,7 +123,7 @@ def check_foreign_key(child: DataFrame, table: str, column: str, parent_keys: Da
     """(table_name, id, column_name, missing_value, violating_rows) for references
     that do not resolve. NULL references pass. ``parent_keys`` has one column ``key``."""
     refs = child.filter(F.col(column).isNotNull())
-    missing = refs.join(parent_keys.select(F.col("key").alias(column)).distinct(),
+    missing = refs.join(parent_keys.select(F.col("key").alias(column)),
                         column, "left_anti")
     return (missing.groupBy(F.lit(table).alias("table_name"), F.col(id_column).alias("id"),
                             F.lit(report_column or column).alias("column_name"),

@@ -41,7 +41,7 @@ def voter_roster_join(voters: DataFrame, roster: DataFrame) -> DataFrame:
 
 def candidates_for_voters(candidates: DataFrame, voters: DataFrame) -> DataFrame:
     """Distinct candidate rows whose constituency has at least one registered voter."""
-    places = voters.select("constituency_id").filter(F.col("constituency_id").isNotNull()).distinct()
+    places = voters.select("constituency_id").filter(F.col("constituency_id").isNotNull())
     return candidates.distinct().join(places, "constituency_id", "left_semi").select(
         *[f.name for f in schemas.CANDIDATES.fields])
 

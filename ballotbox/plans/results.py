@@ -11,7 +11,7 @@ from ballotbox.sources.messages import counted_tally_rows, decoded_tally_message
 from ballotbox.sources.tables import read_table
 
 # The moment used by the point-in-time views: the middle of polling day.
-AS_OF = "2026-11-17 08:30:00"
+AS_OF = "2026-11-17 08:30:00+00:00"
 # The state used by the drill-down views by default.
 STATE = "Orvanda"
 

@@ -14,22 +14,27 @@ from ballotbox import schemas
 from ballotbox.plans.counting import dimension
 from ballotbox.session import new_run_dir
 from ballotbox.sources.messages import message_stream
-from ballotbox.sources.tables import read_table
+from ballotbox.sources.tables import read_table, table_path
 from ballotbox.streaming import ledger, live_results, tally_stream
 from ballotbox.streaming.tally_stream import TallyPaths
 
 
 
 def topic_stream(spark: SparkSession, tables_dir: str, topic_table: str) -> DataFrame:
-    """A stored topic table read as a stream from its first message."""
-    return message_stream(spark, tables_dir, file_glob=f"{topic_table}.parquet")
+    """A stored topic table, one file or a folder of part files, read as a stream from its
+    first message."""
+    path = table_path(tables_dir, topic_table)
+    files = spark.read.schema(schemas.MESSAGE).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{topic_table}.parquet"):
+        return message_stream(spark, tables_dir, file_glob=f"{topic_table}.parquet")
+    return message_stream(spark, path)
 
 
 def streaming_vote_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live count per constituency and candidate, enriched and published as a
     changelog; returns the tally the changelog compacts to."""
     root = new_run_dir(spark, "streaming_vote_tally")
-    tally_stream.run_vote_tally(spark, topic_stream(spark, tables_dir, "vote_messages"),
+    tally_stream.run_vote_tally(topic_stream(spark, tables_dir, "vote_messages"),
                                 dimension(spark, tables_dir), root)
     changes = tally_stream.read_changelog(spark, TallyPaths(root).changelog)
     return tally_stream.compact_changelog(changes)
@@ -38,7 +43,7 @@ def streaming_vote_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_tally_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The changed tally rows the live count published, with their micro-batch id."""
     root = new_run_dir(spark, "stream_tally_changelog")
-    tally_stream.run_vote_tally(spark, topic_stream(spark, tables_dir, "vote_messages"),
+    tally_stream.run_vote_tally(topic_stream(spark, tables_dir, "vote_messages"),
                                 dimension(spark, tables_dir), root)
     return tally_stream.read_changelog(spark, TallyPaths(root).changelog)
 
@@ -47,7 +52,7 @@ def stream_votes_per_constituency(spark: SparkSession, tables_dir: str) -> DataF
     """Live votes polled per constituency; returns the final count per constituency."""
     root = new_run_dir(spark, "stream_votes_per_constituency")
     tally_stream.run_constituency_turnout(
-        spark, topic_stream(spark, tables_dir, "vote_messages"), root)
+        topic_stream(spark, tables_dir, "vote_messages"), root)
     changes = tally_stream.read_changelog(spark, TallyPaths(root).changelog,
                                           schema=schemas.VOTES_POLLED)
     return (changes.groupBy("constituency_id")

@@ -1,22 +1,16 @@
-"""Triggers, the clean-event stage, and reading back per-batch outputs."""
+"""Triggers, parsing the vote topic, and reading back per-batch outputs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ballotbox import schemas
 from ballotbox.functions.codec import decode_payload, is_json_object, parse_json
 from ballotbox.sources.messages import MESSAGE_ID
 
-# Parsed vote events as the clean-event stage writes them.
-CLEAN_EVENT = StructType(
-    [schemas.MESSAGE["partition"], schemas.MESSAGE["offset"], schemas.MESSAGE["timestamp"]]
-    + list(schemas.VOTE_EVENT.fields)
-    + [StructField("is_object", BooleanType())])
-
 
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """``None`` or ``"availableNow"`` processes what is there and stops; any other
@@ -33,38 +27,21 @@ def finish(query: StreamingQuery, trigger: str | None) -> StreamingQuery:
     return query
 
 
-def parse_vote_stream(messages: DataFrame, dedupe_window: str) -> DataFrame:
+def parse_vote_stream(messages: DataFrame) -> DataFrame:
     """Messages to parsed vote events, dropping copies of one (partition, offset).
 
-    Copies share their arrival time, so de-duplication keyed on the message id
-    with a watermark on arrival time finds them while keeping state bounded to
-    ``dedupe_window`` of arrivals. (A Kafka source never repeats an offset.)
+    No watermark bounds this step, so no vote is too late for it; its state is one small
+    key per message, which the RocksDB state store keeps on disk. (A Kafka source never
+    repeats an offset and can do without it.)
     """
     text = decode_payload("value")
     event = parse_json(text, schemas.VOTE_EVENT)
-    return (messages.withWatermark("timestamp", dedupe_window)
-            .dropDuplicatesWithinWatermark(MESSAGE_ID)
+    return (messages.dropDuplicates(MESSAGE_ID)
             .select("partition", "offset", "timestamp",
                     *[event[n].alias(n) for n in schemas.VOTE_EVENT_FIELDS],
                     is_json_object(text).alias("is_object")))
 
 
-def start_clean_events(messages: DataFrame, events_dir: str, checkpoint: str,
-                       trigger: str | None = None,
-                       dedupe_window: str = "10 minutes") -> StreamingQuery:
-    """Stage one of the vote pipeline: parsed, de-duplicated events appended to
-    ``events_dir`` through the exactly-once file sink."""
-    writer = (parse_vote_stream(messages, dedupe_window).writeStream
-              .format("parquet").option("path", events_dir)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return finish(with_trigger(writer, trigger).start(), trigger)
-
-
-def clean_event_stream(spark: SparkSession, events_dir: str) -> DataFrame:
-    """The clean events as a stream; only files committed by stage one are read."""
-    return spark.readStream.schema(CLEAN_EVENT).parquet(events_dir)
-
-
 def event_time(events: DataFrame, delay: str = "1 minute") -> DataFrame:
     """Event time from ``voted_time`` with a watermark. Event time is not a grouping
     key of any count, so the watermark evicts no state and drops no late vote."""

@@ -21,8 +21,8 @@ from ballotbox.streaming.common import finish, read_batches, with_trigger
 
 def ledger_rows(events: DataFrame, voter_ids: DataFrame, candidate_ids: DataFrame) -> DataFrame:
     """Earliest voting time per (voter_id, candidate_id) among registered pairs."""
-    voters = voter_ids.select(F.col("id").alias("voter_id")).distinct()
-    cands = candidate_ids.select(F.col("id").alias("candidate_id")).distinct()
+    voters = voter_ids.select(F.col("id").alias("voter_id"))
+    cands = candidate_ids.select(F.col("id").alias("candidate_id"))
     return (events.filter(F.col("voted_time").isNotNull())
             .select(F.col("id").alias("voter_id"), "candidate_id", "voted_time")
             .join(voters, "voter_id", "left_semi")

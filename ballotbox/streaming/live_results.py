@@ -46,9 +46,10 @@ def refresh_batch(spark: SparkSession, root: str):
             if rows.isEmpty():
                 return
             overwrite_batch(rows, f"{root}/changelog", batch_id)
-            compaction.merge_batch(spark, f"{root}/tally", batch_id, rows)
+            compaction.merge_batch(spark, f"{root}/tally", batch_id, rows, record=False)
             write_views(compaction.read_version(spark, f"{root}/tally", batch_id)
                         .select(*schemas.TALLY_FIELDS), root, batch_id)
+            compaction.record_version(spark, f"{root}/tally", batch_id)
         finally:
             rows.unpersist()
     return apply

@@ -1,11 +1,11 @@
 """The live vote count: a stateful count per (constituency, candidate), enriched
 after counting, published per micro-batch as a JSON changelog.
 
-Two streaming queries: stage one parses the vote topic and removes copies of a
-message; stage two counts with the one-minute event-time watermark (which
-drops nothing, since event time is not a key) and publishes the rows each
-micro-batch changed. Both keep checkpoints, so a restart resumes where it
-stopped without recounting, and a restart with no new input publishes nothing.
+One streaming query parses the vote topic, removes copies of a message, counts
+with the one-minute event-time watermark (which drops nothing, since event time
+is not a key) and publishes the rows each micro-batch changed. It keeps a
+checkpoint, so a restart resumes where it stopped without recounting, and a
+restart with no new input publishes nothing.
 """
 
 from __future__ import annotations
@@ -20,20 +20,16 @@ from ballotbox import schemas
 from ballotbox.functions.codec import parse_json, row_to_json
 from ballotbox.operators import tally as ops
 from ballotbox.sources.sinks import overwrite_batch
-from ballotbox.streaming.common import (clean_event_stream, event_time, finish, read_batches,
-                                        start_clean_events, with_trigger)
+from ballotbox.streaming.common import (event_time, finish, parse_vote_stream, read_batches,
+                                        with_trigger)
 
 
 @dataclass(frozen=True)
 class TallyPaths:
-    """Folders of one live count: clean events, changelog and both checkpoints."""
+    """Folders of one live count: changelog and checkpoint."""
 
     root: str
 
-    @property
-    def events(self) -> str:
-        return f"{self.root}/events"
-
     @property
     def changelog(self) -> str:
         return f"{self.root}/changelog"
@@ -65,7 +61,7 @@ def running_turnout(events: DataFrame) -> DataFrame:
     return ops.votes_per_constituency(event_time(events))
 
 
-def start_count(spark: SparkSession, counts: DataFrame, paths: TallyPaths, stage: str,
+def start_count(counts: DataFrame, paths: TallyPaths, stage: str,
                 trigger: str | None) -> StreamingQuery:
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(publish_changes(paths.changelog))
@@ -73,22 +69,18 @@ def start_count(spark: SparkSession, counts: DataFrame, paths: TallyPaths, stage
     return finish(with_trigger(writer, trigger).start(), trigger)
 
 
-def run_vote_tally(spark: SparkSession, messages: DataFrame, dimension: DataFrame,
-                   root: str, trigger: str | None = None) -> list[StreamingQuery]:
+def run_vote_tally(messages: DataFrame, dimension: DataFrame, root: str,
+                   trigger: str | None = None) -> StreamingQuery:
     """Start (or resume) the live count over the ``messages`` stream under ``root``."""
-    paths = TallyPaths(root)
-    first = start_clean_events(messages, paths.events, paths.checkpoint("events"), trigger)
-    counts = running_tally(clean_event_stream(spark, paths.events), dimension)
-    return [first, start_count(spark, counts, paths, "tally", trigger)]
+    counts = running_tally(parse_vote_stream(messages), dimension)
+    return start_count(counts, TallyPaths(root), "tally", trigger)
 
 
-def run_constituency_turnout(spark: SparkSession, messages: DataFrame, root: str,
-                             trigger: str | None = None) -> list[StreamingQuery]:
+def run_constituency_turnout(messages: DataFrame, root: str,
+                             trigger: str | None = None) -> StreamingQuery:
     """Start (or resume) the live votes-polled count per constituency under ``root``."""
-    paths = TallyPaths(root)
-    first = start_clean_events(messages, paths.events, paths.checkpoint("events"), trigger)
-    counts = running_turnout(clean_event_stream(spark, paths.events))
-    return [first, start_count(spark, counts, paths, "turnout", trigger)]
+    counts = running_turnout(parse_vote_stream(messages))
+    return start_count(counts, TallyPaths(root), "turnout", trigger)
 
 
 def read_changelog(spark: SparkSession, changelog_dir: str, schema=schemas.TALLY_ROW) -> DataFrame:

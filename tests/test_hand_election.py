@@ -26,7 +26,7 @@ def test_live_count_batches_restart_and_late_votes(spark, tmp_path):
     dim = _dimension(spark)
     for batch in range(3):
         he.write_vote_batch(source, batch)
-        tally_stream.run_vote_tally(spark, message_stream(spark, source), dim, root)
+        tally_stream.run_vote_tally(message_stream(spark, source), dim, root)
     paths = TallyPaths(root)
     raw = spark.read.option("basePath", paths.changelog).parquet(f"{paths.changelog}/batch_id=*")
     decoded = {}
@@ -41,7 +41,7 @@ def test_live_count_batches_restart_and_late_votes(spark, tmp_path):
         {"c2": 2, "c4": 1, "c7": 4},
     ]
     # A restart with no new input publishes nothing.
-    tally_stream.run_vote_tally(spark, message_stream(spark, source), dim, root)
+    tally_stream.run_vote_tally(message_stream(spark, source), dim, root)
     again = spark.read.option("basePath", paths.changelog).parquet(f"{paths.changelog}/batch_id=*")
     assert again.select("batch_id").distinct().count() == 3
     final = tally_stream.compact_changelog(tally_stream.read_changelog(spark, paths.changelog))
@@ -54,7 +54,7 @@ def test_stream_equals_batch(spark, tmp_path):
     for batch in range(3):
         he.write_vote_batch(source, batch)
     dim = _dimension(spark)
-    tally_stream.run_vote_tally(spark, message_stream(spark, source, max_files_per_trigger=1),
+    tally_stream.run_vote_tally(message_stream(spark, source, max_files_per_trigger=1),
                                 dim, root)
     streamed = tally_stream.compact_changelog(
         tally_stream.read_changelog(spark, TallyPaths(root).changelog))
@@ -67,7 +67,7 @@ def test_copies_of_a_message_count_once(spark, tmp_path):
     rows = he.message_rows(0)
     he.write_messages(source, "with-copies", rows + rows[:2])
     dim = _dimension(spark)
-    tally_stream.run_vote_tally(spark, message_stream(spark, source), dim, root)
+    tally_stream.run_vote_tally(message_stream(spark, source), dim, root)
     streamed = tally_stream.compact_changelog(
         tally_stream.read_changelog(spark, TallyPaths(root).changelog))
     assert _counts(streamed.collect())["c1"] == 3
