@@ -111,7 +111,7 @@ def learn_languages(labelled: DataFrame, most_documents: int = 4000, least_share
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most_bytes=4 << 20):
+        for batch in slices(batches, most_bytes=1 << 20):
             keys, borders = ngrams(batch.column("text"))
             numbers = np.array([languages.index(x) for x in batch.column("lang").to_pylist()])
             both = np.repeat(numbers.astype(np.int64), np.diff(borders)) << 32 | keys
@@ -146,7 +146,7 @@ def predict_languages(docs: DataFrame, model: LanguageFilter, text: str = "text"
     at = docs.columns.index(text)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text, most_bytes=2 << 20):
+        for batch in slices(batches, text, most_bytes=1 << 18):
             best, score = shared.value.predict(batch.column(at))
             letters = np.array([any(map(str.isalpha, x.as_py() or "")) for x in batch.column(at)])
             names = [shared.value.languages[k] if ok else UNDECIDED for k, ok in zip(best, letters)]

@@ -25,7 +25,7 @@ def _printable_bytes() -> dict[str, int]:
 class WordTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids; remembers up to ``most_words`` words."""
 
-    def __init__(self, vocabulary_file: str, most_words: int = 600_000):
+    def __init__(self, vocabulary_file: str, most_words: int = 200_000):
         with open(vocabulary_file, encoding="utf-8") as file:
             described = json.load(file)
         letters = _printable_bytes()

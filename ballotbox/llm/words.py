@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACES = b" \t\n\x0b\x0c\r"
-SEGMENT_BYTES = 1 << 21
+SEGMENT_BYTES = 1 << 18
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -123,8 +123,12 @@ def shingles(words: np.ndarray, borders: np.ndarray, width: int) -> Iterator[np.
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
-           most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``most_bytes`` of text, or a single row."""
+           most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``most_bytes`` of text, or a single row.
+
+    Once all are used, memory that Arrow keeps for later goes back to the system, since the
+    worker may wait for long beside others.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -135,3 +139,4 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             end = min(batch.num_rows, max(begin + 1, end))
             yield batch.slice(begin, end - begin)
             begin = end
+    pa.default_memory_pool().release_unused()
