@@ -154,7 +154,7 @@ def validate_rows(df: DataFrame, rules: TableRules,
 
     Rule order: per-row rules, then ``conflicting_versions`` (the id occurs on
     rows that differ; all of them are rejected), then unresolved references to
-    the loaded parent keys in ``parents`` (one column ``key`` each).
+    the loaded parent keys in ``parents`` (one column ``key`` each, no key twice).
     """
     versions = df.groupBy(*rules.columns).agg(F.count(F.lit(1)).alias("copies"))
     per_id = versions.groupBy("id").agg(F.count(F.lit(1)).alias("id_versions"))
@@ -165,7 +165,7 @@ def validate_rows(df: DataFrame, rules: TableRules,
         F.col("rule"), F.when(F.col("id_versions") > 1, F.lit("conflicting_versions"))))
     for column, parent in rules.references.items():
         keys = parents[parent].select(F.col("key").alias(f"_{column}_key"),
-                                      F.lit(True).alias(f"_{column}_ok")).distinct()
+                                      F.lit(True).alias(f"_{column}_ok"))
         out = (out.join(keys, out[column] == keys[f"_{column}_key"], "left")
                .withColumn("rule", F.coalesce(F.col("rule"), F.when(
                    F.col(column).isNotNull() & F.col(f"_{column}_ok").isNull(),

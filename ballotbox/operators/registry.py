@@ -31,7 +31,7 @@ def voter_roster_join(voters: DataFrame, roster: DataFrame) -> DataFrame:
     NULL when there are none or the constituency is NULL. No voter is dropped.
 
     A hot constituency is a skewed key on the voter side; adaptive execution
-    splits its partition when the roster is not broadcast.
+    splits its partition if ``roster`` is a table read from files.
     """
     pairs = voters.select(F.col("id").alias("voter_id"), "constituency_id").distinct()
     return (pairs.join(roster.select("constituency_id", "candidate_ids"),
@@ -119,10 +119,12 @@ def registrants(documents: DataFrame) -> DataFrame:
 
 
 def registrant_rule(constituency_ids: DataFrame):
-    """Returns a function adding ``rule`` (first broken voter constraint or NULL)."""
+    """Returns a function adding ``rule`` (first broken voter constraint or NULL).
+
+    ``constituency_ids`` has the known ids in ``id``, none of them twice."""
     def apply(rows: DataFrame) -> DataFrame:
         known = constituency_ids.select(F.col("id").alias("_cid"),
-                                        F.lit(True).alias("_known")).distinct()
+                                        F.lit(True).alias("_known"))
         joined = rows.join(known, rows["constituency_id"] == known["_cid"], "left")
         checks = [
             (F.col("name").isNull(), "not_null:name"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotbox.operators import registry as reg
-from ballotbox.sources.tables import read_table
+from ballotbox.sources.tables import read_table, written_table
 
 # Repeatable-sampling salts and sizes.
 CONSTITUENCY_SALT = "constituency:"
@@ -21,7 +21,8 @@ def candidate_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def voter_roster_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each voter with the candidate ids standing in their constituency."""
-    roster = reg.candidate_roster(read_table(spark, tables_dir, "candidates"))
+    roster = written_table(reg.candidate_roster(read_table(spark, tables_dir, "candidates")),
+                           "candidate_roster")
     return reg.voter_roster_join(read_table(spark, tables_dir, "voters"), roster)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotbox import schemas
+from ballotbox.session import new_run_dir
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -16,14 +17,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-class ElectionTables:
-    """Lazy accessors for the tables of one election folder."""
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared root and read it back.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in schemas.TABLES:
-            raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+    Adaptive execution splits a hot key only if the other side of the join is a plain
+    table. Lookup tables that are aggregated or joined first are therefore written once.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
