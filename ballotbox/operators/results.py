@@ -160,6 +160,18 @@ def constituency_results(tally: DataFrame, state: str,
         "constituency_name", "candidate_id", "candidate_name", "party_name", "vote_count")
 
 
+def tally_gains(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Candidates of ``after`` that ``before`` lacks or counts lower, with the votes added."""
+    held = before.select(F.col("constituency_id").alias("_place"), F.col("candidate_id").alias("_who"),
+                         F.col("vote_count").alias("previous_count"))
+    joined = after.join(held, F.col("candidate_id").eqNullSafe(F.col("_who"))
+                        & F.col("constituency_id").eqNullSafe(F.col("_place")), "left")
+    added = F.col("vote_count") - F.coalesce("previous_count", F.lit(0))
+    return (joined.filter(F.col("previous_count").isNull() | (F.col("vote_count") > F.col("previous_count")))
+            .select("constituency_id", "candidate_id", "candidate_name", "party_name",
+                    "previous_count", "vote_count", added.alias("votes_added")))
+
+
 def states_with_results(tally: DataFrame) -> DataFrame:
     return tally.select("state").distinct()
 
