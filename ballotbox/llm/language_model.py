@@ -3,19 +3,18 @@
 Counts of words and word pairs are quantised to levels on a logarithmic scale. An n-gram of
 level L is entered L times, as its pairs with 1 to L; a count comes back by asking for level
 after level until one is missing. The filter has a fixed largest size, so it can be broadcast
-whatever the corpus; where the n-grams outgrow it, those with the lowest counts fall back to
-the estimate from single words.
+whatever the corpus; where the n-grams outgrow it, the counts of the rarest are joined instead.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,15 +65,30 @@ def _counts(held: list[np.ndarray]) -> pa.RecordBatch:
                                       ["ngram", "times"])
 
 
-def level_of(times: np.ndarray, least: int) -> np.ndarray:
-    return 1 + np.floor(np.log(times / least) / math.log(LEVEL_BASE) + 1e-9).astype(np.int64)
+def level_of(times: np.ndarray) -> np.ndarray:
+    return 1 + np.floor(np.log(times) / math.log(LEVEL_BASE) + 1e-9).astype(np.int64)
+
+
+def least_of(levels: np.ndarray) -> np.ndarray:
+    """The smallest count of each level; 0 for level 0."""
+    return np.where(levels > 0, np.ceil(LEVEL_BASE ** (levels - 1.0) - 1e-9), 0.0)
+
+
+def _level(times: str) -> Column:
+    """:func:`level_of` as a column expression."""
+    return (1 + F.floor(F.log(F.col(times)) / math.log(LEVEL_BASE) + 1e-9)).cast("int")
+
+
+def _least(level: Column) -> Column:
+    """:func:`least_of` as a column expression, for levels from 1."""
+    return F.ceil(F.pow(F.lit(LEVEL_BASE), level - 1) - 1e-9)
 
 
 class CountFilter:
-    """Quantised counts of n-grams that occur ``least`` times or more."""
+    """Levels of n-grams, from ``skipped`` + 1 up to ``top``; it doesn't hold those below."""
 
-    def __init__(self, bits: np.ndarray, least: int, top: int):
-        self.bits, self.least, self.top = bits, least, top
+    def __init__(self, bits: np.ndarray, skipped: int, top: int):
+        self.bits, self.skipped, self.top = bits, skipped, top
 
     @staticmethod
     def places(ngrams: np.ndarray, level: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -90,10 +104,10 @@ class CountFilter:
             spread = spread + step
 
     def levels(self, ngrams: np.ndarray) -> np.ndarray:
-        """The level of each n-gram, 0 if it isn't held, by asking for 1, 2, 3 and so on."""
+        """The level of each n-gram, 0 if it isn't held, by asking for one after the other."""
         distinct, back = np.unique(ngrams, return_inverse=True)
         found, asked = np.zeros(len(distinct), np.int64), np.arange(len(distinct))
-        for level in range(1, self.top + 1):
+        for level in range(self.skipped + 1, self.top + 1):
             held = np.ones(len(asked), bool)
             for byte, bit in self.places(distinct[asked], level, len(self.bits)):
                 held &= (self.bits[byte] & bit) != 0
@@ -103,32 +117,29 @@ class CountFilter:
             found[asked] = level
         return found[back]
 
-    def low(self, levels: np.ndarray) -> np.ndarray:
-        """The smallest count of each level."""
-        return np.where(levels > 0, self.least * LEVEL_BASE ** (levels - 1.0), 0.0)
-
 
-def build_filter(counts: DataFrame, most_bytes: int, least: int = 1) -> CountFilter:
-    """Enter ``counts`` (``ngram``, ``times``), leaving out low counts only if space demands it.
+def build_filter(counts: DataFrame, most_bytes: int) -> CountFilter:
+    """Enter ``counts`` (``ngram``, ``times``), leaving out the lowest levels if space demands it.
 
     A filter has about 10 bits for each entry and at most ``most_bytes`` in all.
     """
-    step = F.floor(F.log(F.col("times") / least) / math.log(LEVEL_BASE) + 1e-9).cast("int")
-    sizes = {r.step: r["count"] for r in counts.where(F.col("times") >= least)
-             .groupBy(step.alias("step")).count().collect()}
-    room, first = most_bytes * 8 // 10, 0
-    while sum(n * (k - first + 1) for k, n in sizes.items() if k >= first) > room:
-        first += 1
-    least = math.ceil(least * LEVEL_BASE ** first - 1e-9)
-    entries = sum(n * (k - first + 1) for k, n in sizes.items() if k >= first)
+    sizes = {r.level: r["count"] for r in counts.groupBy(_level("times").alias("level")).count().collect()}
+
+    def entries_above(level: int) -> int:
+        return sum(n * (k - level) for k, n in sizes.items() if k > level)
+
+    skipped = 0
+    while entries_above(skipped) > most_bytes * 8 // 10:
+        skipped += 1
+    entries = entries_above(skipped)
     size = -(-max(entries * 10 // 8, 4096) // (8 * SEGMENTS)) * 8 * SEGMENTS
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(size, np.uint8)
         for batch in batches:
             ngrams = batch.column("ngram").to_numpy().view(np.uint64)
-            levels = level_of(batch.column("times").to_numpy(), least)
-            for level in range(1, int(levels.max(initial=0)) + 1):
+            levels = level_of(batch.column("times").to_numpy())
+            for level in range(skipped + 1, int(levels.max(initial=0)) + 1):
                 for byte, bit in CountFilter.places(ngrams[levels >= level], level, size):
                     np.bitwise_or.at(bits, byte, bit)
         for number, part in enumerate(bits.reshape(SEGMENTS, -1)):
@@ -137,17 +148,17 @@ def build_filter(counts: DataFrame, most_bytes: int, least: int = 1) -> CountFil
                                                  ["segment", "bits"])
 
     # One task fills whole segments, so the driver gets each segment about once.
-    dealt = counts.where(F.col("times") >= least).repartition(
+    dealt = counts.where(_level("times") > skipped).repartition(
         8, F.shiftrightunsigned("ngram", 56))
     bits = np.zeros((SEGMENTS, size // SEGMENTS), np.uint8)
     for row in dealt.mapInArrow(fill, "segment long, bits binary").toLocalIterator():
         bits[row.segment] |= np.frombuffer(row.bits, np.uint8)
-    return CountFilter(bits.ravel(), least, max(sizes, default=0) - first + 1)
+    return CountFilter(bits.ravel(), skipped, max(sizes, default=0))
 
 
 @dataclass
 class LanguageModel:
-    """Smoothed probabilities from the filters' counts.
+    """Smoothed probabilities from quantised counts.
 
     The share of a pair among all that follows its first word has ``pair_weight``, the share of
     the second word in the corpus has the rest. Counts of pairs are rounded down and those of
@@ -158,22 +169,34 @@ class LanguageModel:
     pairs: CountFilter
     total: float  # of the words' quantised counts, plus 1 for each word and 1 for unknown ones
     pair_weight: float
+    pair_counts: DataFrame | None  # of all pairs, for those that the filter doesn't hold
+
+    def pair_gains(self, tokens: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """What the pairs add to the log10 probabilities of the single words.
 
-    def log_probabilities(self, tokens: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        Returns it for each token, then the places of the tokens whose pair must be looked up,
+        and those pairs: a count of ``times`` adds log10(1 + ``ratio`` * ``times``). Where the
+        filter doesn't hold ``before`` or ``word``, these are set and not yet in ``ratio``.
+        """
         keys, before = pair_keys(tokens, borders)
         levels = self.words.levels(np.concatenate([tokens, before[borders[:-1]]]))
         own, first = levels[:len(tokens)], np.empty(len(tokens), np.int64)
         first[1:] = own[:-1]
         first[borders[:-1]] = levels[len(tokens):]
-        single = (self.words.low(own) + 1) / self.total
-        most_before = self.words.low(first) * LEVEL_BASE
-        most_own = self.words.low(own) * LEVEL_BASE
-        able = (most_before > self.pairs.least) & (most_own > self.pairs.least)
+        held = (own > 0) & (first > 0)
+        most_before, most_own = least_of(first + 1) - 1, least_of(own + 1) - 1
+        ratio = (self.pair_weight / (1 - self.pair_weight) * self.total
+                 / np.where(first > 0, most_before, 1) / np.where(own > 0, least_of(own) + 1, 1))
         pair = np.zeros(len(tokens))
-        pair[able] = self.pairs.low(self.pairs.levels(keys[able]))
+        pair[held] = least_of(self.pairs.levels(keys[held]))
+        rare = held & (pair == 0) if self.pairs.skipped else np.zeros(len(tokens), bool)
+        at = np.flatnonzero(rare | ~held if self.words.skipped else rare)
         pair = np.minimum(pair, np.minimum(most_before, most_own))  # a pair is no more frequent
-        weight = np.where(most_before > 0, self.pair_weight, 0.0)
-        return np.log10(weight * pair / np.maximum(most_before, 1) + (1 - weight) * single)
+        asked = pa.StructArray.from_arrays(
+            [pa.array(keys[at].view(np.int64)), pa.array(ratio[at].astype(np.float32)),
+             pa.array(before[at].view(np.int64), mask=first[at] > 0),
+             pa.array(tokens[at].view(np.int64), mask=own[at] > 0)], ["pair", "ratio", "before", "word"])
+        return np.log10(1 + ratio * pair), at, asked
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -189,12 +212,23 @@ def learn(texts: DataFrame, words: DataFrame, filter_bytes: int = 24 << 20,
     the estimate from single words.
     """
     pairs = stored(_count(texts, of_pairs=True).where("times > 1"), "pair-counts")
-    held = build_filter(words, filter_bytes)
-    floor = F.pow(F.lit(LEVEL_BASE), F.floor(
-        F.log(F.col("times") / held.least) / math.log(LEVEL_BASE) + 1e-9)) * held.least
-    total = words.agg(F.sum(F.when(F.col("times") >= held.least, floor).otherwise(0) + 1)).first()[0]
-    return LanguageModel(held, build_filter(pairs, filter_bytes, least=2), (total or 0) + 1,
-                         pair_weight)
+    total = words.agg(F.sum(_least(_level("times")) + 1)).first()[0]
+    return LanguageModel(build_filter(words, filter_bytes), build_filter(pairs, filter_bytes),
+                         (total or 0) + 1, pair_weight, pairs)
+
+
+def _rare_pair_gains(asked: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
+    """Per ``row`` what the pairs ``asked`` for add to its score, as ``rare_pair_score``."""
+    found = asked.join(model.pair_counts.withColumnRenamed("ngram", "pair"), "pair").drop("pair")
+    if model.words.skipped:
+        level = _level("word_times")
+        for word, divisor in (("before", _least(level + 1) - 1), ("word", _least(level) + 1)):
+            found = stored(found, "rare-pairs")
+            counted = (found.where(F.col(word).isNotNull()).join(words.toDF(word, "word_times"), word)
+                       .withColumn("ratio", F.col("ratio") / divisor).drop("word_times"))
+            found = found.where(F.col(word).isNull()).unionByName(counted)
+    return found.groupBy("row").agg(
+        F.sum(F.log10(1 + F.col("ratio") * _least(_level("times")))).alias("rare_pair_score"))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame,
@@ -204,7 +238,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame,
     Returns the columns of ``docs`` without ``text``, and ``n_tokens`` (words and one end),
     ``n_known`` (those in ``words``), ``base_score`` (log10 probability by add-one word
     counts) and ``score`` (by the model). Null counts as an empty text. The exact counts of up
-    to ``frequent_words`` common words go to all tasks; rarer ones are joined.
+    to ``frequent_words`` common words go to all tasks; rarer ones are joined, and so are the
+    counts of pairs that the model's filter has no room for.
     """
     spark = docs.sparkSession
     known = words.agg(F.count("*"), F.sum("times")).first()
@@ -220,7 +255,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame,
     keys = common.column("ngram").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     shared = spark.sparkContext.broadcast(
-        (model, keys[order], common.column("times").to_numpy()[order]))
+        (replace(model, pair_counts=None), keys[order], common.column("times").to_numpy()[order]))
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, keys, times = shared.value
         keys, times = np.append(keys, ~np.uint64(0)), np.append(times, 0)
@@ -229,30 +265,43 @@ def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame,
             at = np.searchsorted(keys[:-1], tokens)
             common = keys[at] == tokens
             known = np.where(common, np.log10(times[at] + 1.0), 0.0)
+            single = np.where(common, np.log10(least_of(level_of(np.maximum(times[at], 1))) + 1), 0.0)
+            gains, asked_at, asked = model.pair_gains(tokens, borders)
             begin = borders[:-1]
             ends = np.concatenate([[0], np.cumsum(~common)])[borders]
             columns = [np.diff(borders), np.add.reduceat(common, begin, dtype=np.int64),
                        np.add.reduceat(known, begin),
-                       np.add.reduceat(model.log_probabilities(tokens, borders), begin)]
+                       np.add.reduceat(single + gains, begin)]
             rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                             pa.array(tokens[~common].view(np.int64)))
-            names = ["n_tokens", "n_common", "common_score", "score", "rare"]
+            asked = pa.ListArray.from_arrays(pa.array(np.searchsorted(asked_at, borders), pa.int32()), asked)
+            names = ["n_tokens", "n_common", "common_score", "model_score", "rare", "asked"]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("given"), *map(pa.array, columns), rare],
+                [batch.column("row"), batch.column("given"), *map(pa.array, columns), rare, asked],
                 ["row", "given", *names])
 
     results = ("text", "n_tokens", "n_known", "base_score", "score")
     given = F.struct(F.lit(0).alias("_"), *(name for name in docs.columns if name not in results))
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), given.alias("given"), "text")
     added = StructType.fromDDL("n_tokens long, n_common long, common_score double, "
-                               "score double, rare array<long>")
+                               "model_score double, rare array<long>, "
+                               "asked array<struct<pair:long,ratio:float,before:long,word:long>>")
     kinds = StructType(numbered.drop("text").schema.fields + added.fields)
     scored = stored(numbered.mapInArrow(score, kinds), "scored-texts")
     rare = (scored.select("row", F.explode("rare").alias("ngram")).join(words, "ngram")
             .groupBy("row").agg(F.count("*").alias("n_rare"),
-                                F.sum(F.log10(F.col("times") + 1)).alias("rare_score")))
-    return (scored.drop("rare").join(rare, "row", "left")
-            .select("given.*", "n_tokens",
-                    (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-                    (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))
-                     - F.col("n_tokens") * scale).alias("base_score"), "score").drop("_"))
+                                F.sum(F.log10(F.col("times") + 1)).alias("rare_score"),
+                                F.sum(F.log10(_least(_level("times")) + 1)).alias("rare_model_score")))
+    joined = scored.drop("rare", "asked").join(rare, "row", "left")
+    extra = F.coalesce("rare_model_score", F.lit(0.0))
+    if model.words.skipped or model.pairs.skipped:
+        asked = scored.select("row", F.inline("asked"))
+        joined = joined.join(_rare_pair_gains(asked, model, words), "row", "left")
+        extra += F.coalesce("rare_pair_score", F.lit(0.0))
+    n_known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
+    # Each word but the end is followed by one, and the end by the first: as many follow a known one.
+    score = (F.col("model_score") + extra + n_known * math.log10(1 - model.pair_weight)
+             - F.col("n_tokens") * math.log10(model.total))
+    return joined.select("given.*", "n_tokens", n_known.alias("n_known"),
+                         (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))
+                          - F.col("n_tokens") * scale).alias("base_score"), score.alias("score")).drop("_")

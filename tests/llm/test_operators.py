@@ -208,6 +208,20 @@ def test_languages_and_scores_of_held_out_texts(spark, odd, empty):
     assert language_model.score_texts(odd, scorer, words).count() == odd.count()
 
 
+def test_scores_dont_depend_on_the_room_in_the_filters(spark):
+    draw = random.Random(5)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.6))}" for _ in range(100)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words, sums = language_model.word_counts(docs.where("doc_id % 4 > 0")), []
+    for room in (1 << 20, 1 << 10):
+        model = language_model.learn(docs.where("doc_id % 4 > 0"), words, room)
+        sums.append({r.doc_id: r.score for r in language_model.score_texts(docs, model, words, 50).collect()})
+    assert model.words.skipped and model.pairs.skipped
+    # The filters take about one in a hundred absent n-grams for present ones.
+    assert max(abs(sums[0][k] - sums[1][k]) for k in sums[0]) < 4
+    assert abs(sum(sums[0].values()) - sum(sums[1].values())) < 0.001 * -sum(sums[0].values())
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(4).standard_normal((3000, 16))
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
