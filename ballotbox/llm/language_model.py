@@ -208,10 +208,9 @@ def learn(texts: DataFrame, words: DataFrame, filter_bytes: int = 24 << 20,
           pair_weight: float = 0.1) -> LanguageModel:
     """Fit the model on all ``texts``, whose :func:`word_counts` are ``words``.
 
-    Each of its two filters takes ``filter_bytes`` at most. Pairs that occur once are left to
-    the estimate from single words.
+    Each of its two filters takes ``filter_bytes`` at most.
     """
-    pairs = stored(_count(texts, of_pairs=True).where("times > 1"), "pair-counts")
+    pairs = stored(_count(texts, of_pairs=True), "pair-counts")
     total = words.agg(F.sum(_least(_level("times")) + 1)).first()[0]
     return LanguageModel(build_filter(words, filter_bytes), build_filter(pairs, filter_bytes),
                          (total or 0) + 1, pair_weight, pairs)

@@ -222,6 +222,15 @@ def test_scores_dont_depend_on_the_room_in_the_filters(spark):
     assert abs(sum(sums[0].values()) - sum(sums[1].values())) < 0.001 * -sum(sums[0].values())
 
 
+def test_pairs_that_occur_once_count(spark):
+    texts = [" ".join(f"w{k} v{k}" for k in range(50)), " ".join(f"w{k} v{k + 1}" for k in range(0, 48, 2))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = language_model.word_counts(docs.where("doc_id = 0"))
+    model = language_model.learn(docs.where("doc_id = 0"), words)
+    scores = {r.doc_id: r.score / r.n_tokens for r in language_model.score_texts(docs, model, words).collect()}
+    assert scores[0] > scores[1] + 0.5
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(4).standard_normal((3000, 16))
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
