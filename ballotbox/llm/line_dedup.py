@@ -1,10 +1,11 @@
 """Line deduplication across documents by a deletion-neighbourhood join.
 
 A line is a repetition if the same line, or one that differs by one word (changed, added or
-left out), occurs earlier in the order of document ids. Each line yields a hashed key for every
-variant with one word left out; lines within the bound have equal variants. The found pairs
-are verified word by word. Only lines that share their first or last half with another line
-can be that close, so only they yield variants.
+left out), occurs earlier in the order of document ids. Short lines must be the same, since one
+word is much of them. Each longer line yields a hashed key for every variant with one word left
+out; lines within the bound have equal variants. The found pairs are verified word by word. Only
+lines that share their first or last half with another line can be that close, so only they yield
+variants.
 """
 
 from __future__ import annotations
@@ -28,13 +29,12 @@ def _documents(docs: DataFrame) -> DataFrame:
                        F.xxhash64("text").alias("content"), "text")
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """The lines of at least ``min_words`` words, with two independent hashes."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """All lines that aren't blank, with their number of words and two independent hashes."""
     return (_documents(docs).select("doc", "content", F.posexplode(F.split("text", "\n"))
                                     .alias("line", "words"))
-            .withColumn("words", F.trim("words"))
+            .withColumn("words", F.trim("words")).where(F.col("words").rlike(r"(?U)\S"))
             .withColumn("n", F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) + 1)
-            .where(F.col("n") >= min_words)
             .withColumns({"k1": F.xxhash64("words"), "k2": F.xxhash64(F.lit(1), "words")}))
 
 
@@ -90,8 +90,9 @@ def _near_repetitions(lines: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """``doc``, ``content`` and ``removed``, the sorted numbers of the lines that repeat earlier ones."""
-    lines = _lines(docs, min_words)
-    distinct = stored(lines.withColumn("half", _halves()).groupBy(*KEY).agg(
+    lines = _lines(docs)
+    half = F.when(F.col("n") >= min_words, _halves())
+    distinct = stored(lines.withColumn("half", half).groupBy(*KEY).agg(
         F.min(_place()).alias("first"), F.count("*").alias("copies"), F.first("half").alias("half")),
         "distinct-lines")
     halves = distinct.select(*KEY, F.explode("half").alias("half"))
@@ -110,8 +111,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
 def deduplicate_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """All rows of ``docs`` (``doc_id``, ``text`` and others) without the lines that repeat.
 
-    Lines with fewer than ``min_words`` words, split at single spaces, always stay. The other
-    columns stay as they are; ``removed_lines`` is added, with the numbers of the lines taken
+    Lines with fewer than ``min_words`` words, split at single spaces, go only if they are the
+    same as an earlier one; blank lines always stay. The other columns stay as they are; ``removed_lines`` is added, with the numbers of the lines taken
     out, from 0. A null text stays null. Rows with the same id and text count as one document;
     among different texts with one id, or with none, the order is fixed but arbitrary.
     """

@@ -121,9 +121,10 @@ def test_repeated_lines_match_all_earlier_lines(spark, odd, empty):
     for text in texts:
         kept = []
         for words in map(str.split, text.split("\n")):
-            if len(words) < 5 or not any(close(words, other) for other in seen):
+            if words not in seen and (len(words) < 5 or not any(
+                    close(words, other) for other in seen if len(other) >= 5)):
                 kept.append(" ".join(words))
-            seen += [words] * (len(words) >= 5)
+            seen.append(words)
         want.append("\n".join(kept))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.text for r in line_dedup.deduplicate_lines(docs).collect()}
@@ -132,6 +133,14 @@ def test_repeated_lines_match_all_earlier_lines(spark, odd, empty):
     assert line_dedup.deduplicate_lines(empty).count() == 0
 
 
+def test_short_lines_and_lines_without_spaces_repeat(spark):
+    texts = ["All rights reserved.\n\n\r\n这是一个没有空格的长句子\na\tb\tc\td\te\tf", "One\nAll rights reserved.",
+             "\n\r\n这是一个没有空格的长句子\nTwo\na\tb\tc\td\te\tf", "All rights deserved."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.deduplicate_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "One", 2: "\n\r\nTwo", 3: texts[3]}
+
+
 def test_mix_reaches_quotas_of_overlapping_sources(spark, empty):
     rows = [(k, [["a"], ["a", "b"], ["b"], ["c"], [None]][k % 5], k % 50, "x") for k in range(5000)]
     docs = spark.createDataFrame(rows, "doc_id long, sources array<string>, size long, low string")
