@@ -44,6 +44,29 @@ def weighted_targets(sizes: dict, weights: dict, total: float, most: float) -> d
     return targets
 
 
+def nearest_targets(sizes: dict, weights: dict, most: float) -> dict:
+    """Amounts whose shares come nearest to the weights, from one to ``most`` times each size.
+
+    All amounts are one scale times their weights, moved into these limits. At the scale where
+    their sum is what the weights alone would give, sources inside the limits have exactly their
+    share, and a larger or smaller sum would only take those at the limits farther from theirs.
+    """
+    held = {source: size for source, size in sizes.items() if size}
+    weight = sum(weights[source] for source in held)
+
+    def limited(scale: float) -> dict:
+        return {s: float(min(max(scale * weights[s], size), most * size)) for s, size in held.items()}
+
+    low, high = 0.0, most * sum(held.values()) / weight if held else 0.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        if sum(limited(middle).values()) > middle * weight * (1 + 1e-9):
+            low = middle
+        else:
+            high = middle
+    return dict.fromkeys(sizes, 0.0) | limited(high)
+
+
 def route(sizes: dict[tuple, int], quotas: dict, repeats: int) -> dict[tuple, int]:
     """Words to take of each set of sources, at least cost.
 

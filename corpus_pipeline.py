@@ -10,7 +10,7 @@ from ballotbox.llm.queries import read, source_weights, vocabulary_file
 from ballotbox.llm.tables import stored
 
 LEAST_SCORE = 0.3  # of a text's letter runs that must belong to its language
-EXTRA_WORDS = 0.2  # of the corpus, repeated to move the sources towards their weights
+MOST_COPIES = 2  # of a document, to bring the sources near their weights
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,11 +35,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take every document once, and some twice where their sources' weights ask for more."""
+    """Take every document once or twice, so that the sources' shares come nearest to their weights."""
     sized = docs.withColumns({"size": mixing.word_count(F.col("text")), "sources": F.array("source")})
     sizes = {r.source: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
-    extra = mixing.weighted_targets(sizes, source_weights(list(sizes)), EXTRA_WORDS * sum(sizes.values()), 1)
-    mixed = mixing.mix(sized, {source: size + extra[source] for source, size in sizes.items()})
+    targets = mixing.nearest_targets(sizes, source_weights(list(sizes)), MOST_COPIES)
+    mixed = mixing.mix(sized, targets, MOST_COPIES)
     times = F.array_repeat(F.lit(0), F.greatest(F.lit(1), "copies"))
     return mixed.withColumn("again", F.explode(times)).select(docs.columns)
 

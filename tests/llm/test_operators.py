@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ballotbox.llm import (exact_dedup, jaccard_join, language_id, language_model, line_dedup, mixing,
                            packing, personal_data, url_filter, vector_search)
 from ballotbox.llm.queries import vocabulary_file
@@ -162,6 +163,17 @@ def test_targets_stop_at_the_limit():
     assert mixing.weighted_targets({"a": 10, "b": 100}, {"a": 3, "b": 1}, 120, 2) == {"a": 20.0, "b": 100.0}
 
 
+def test_pipeline_mixes_sources_near_their_weights(spark):
+    rows = [(k, "one two three four", "abc"[k % 3]) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert {r.source: r["count"] for r in mixed.groupBy("source").count().collect()} == {
+        "a": 200, "b": 100, "c": 150}
+    assert mixed.select("doc_id").distinct().count() == 300
+    assert mixing.nearest_targets({"a": 0, "b": 10}, {"a": 3, "b": 1}, 2) == {"a": 0.0, "b": 10.0}
+    assert mixing.nearest_targets({}, {}, 2) == {}
+
+
 def test_personal_data_matches_plain_expressions(spark, odd, empty):
     texts = ["mail a.b@c.de_x@y.org. or +1 (555) 010-2030, 10.0.0.256 1.2.3.4.5.6.7.8",
              "é 4111 1111 1111 1111 and 4111-1111-1111-1112, 41111111111111111111 12 +1 2", *ODD]
