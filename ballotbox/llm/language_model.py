@@ -121,7 +121,8 @@ class CountFilter:
 def build_filter(counts: DataFrame, most_bytes: int) -> CountFilter:
     """Enter ``counts`` (``ngram``, ``times``), leaving out the lowest levels if space demands it.
 
-    A filter has about 10 bits for each entry and at most ``most_bytes`` in all.
+    A filter has 32 bits for each entry, or as few as 10 to stay within ``most_bytes``. With more
+    bits fewer absent n-grams are taken for present, which matters most for pairs of rare words.
     """
     sizes = {r.level: r["count"] for r in counts.groupBy(_level("times").alias("level")).count().collect()}
 
@@ -132,7 +133,7 @@ def build_filter(counts: DataFrame, most_bytes: int) -> CountFilter:
     while entries_above(skipped) > most_bytes * 8 // 10:
         skipped += 1
     entries = entries_above(skipped)
-    size = -(-max(entries * 10 // 8, 4096) // (8 * SEGMENTS)) * 8 * SEGMENTS
+    size = -(-max(min(entries * 4, most_bytes), 4096) // (8 * SEGMENTS)) * 8 * SEGMENTS
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(size, np.uint8)
