@@ -8,8 +8,8 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotbox.llm import (exact_dedup, jaccard_join, language_id, language_model, line_dedup, mixing,
-                           packing, url_filter, vector_search)
+from ballotbox.llm import (centroids, exact_dedup, jaccard_join, language_id, language_model, line_dedup,
+                           mixing, packing, signature_forest, url_filter, vector_search, whitening)
 from ballotbox.llm import personal_data as personal_data_in
 from ballotbox.sources.tables import table_path
 
@@ -126,3 +126,18 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts,
                         F.sha2(personal_data_in.written(F.col("base")), 256).alias("base_sha256"),
                         personal_data_in.written(F.col("spans")).alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their 16 leading components, each with a variance of 1."""
+    return whitening.whiten(read(spark, tables_dir, "embeddings"))
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each embedding of 64 numbers, after three rounds of moving 16 centroids."""
+    return centroids.cluster(read(spark, tables_dir, "embeddings"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their runs of three words, and which one stays."""
+    return signature_forest.near_copies(read(spark, tables_dir, "documents"), width=3, percent=85)
