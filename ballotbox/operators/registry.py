@@ -3,7 +3,7 @@ samples, person-document flattening, registrant intake and vote casting."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotbox import schemas
@@ -146,7 +146,7 @@ def registrant_rule(constituency_ids: DataFrame):
     return apply
 
 
-def cast_votes(voters: DataFrame, roster: DataFrame, voted_time: int) -> DataFrame:
+def cast_votes(voters: DataFrame, roster: DataFrame, voted_time: Column) -> DataFrame:
     """One vote per distinct voter id with a non-empty roster.
 
     A voter whose rows disagree takes the smallest non-NULL constituency_id and
@@ -163,7 +163,7 @@ def cast_votes(voters: DataFrame, roster: DataFrame, voted_time: int) -> DataFra
     return with_roster.select(
         *cols,
         pick_from_array(F.col("candidate_ids"), salted_hash("vote:", "id")).alias("candidate_id"),
-        F.lit(voted_time).cast("bigint").alias("voted_time"),
+        voted_time.cast("bigint").alias("voted_time"),
     ).filter(F.col("candidate_id").isNotNull())
 
 

@@ -9,7 +9,7 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 # Shared decodings, spliced into other statements but not jobs of their own.
-_FRAGMENTS = ("vote_events", "tally_messages", "current_tally")
+_FRAGMENTS = ("vote_events", "tally_messages", "current_tally", "loaded_rows")
 
 
 def _read(name: str) -> str:

@@ -45,6 +45,16 @@ VOTES_POLLED = _fields("constituency_id string, votes_polled bigint")
 MESSAGE = _fields("key binary, value binary, topic string, partition int, offset bigint, "
                   "timestamp timestamp, timestamp_type int")
 
+# Changelog messages as the live count publishes them.
+PUBLISHED = _fields("value string")
+# A message as a job publishes it; the topic adds the rest.
+KEYED_MESSAGE = _fields("key string, value string")
+
+# Rows that a load rejected, with the rule they break and how many copies there were.
+QUARANTINE = _fields("table_name string, id string, rule string, rows bigint")
+
+REJECTED_REGISTRANT = _fields("request_id string, position int, rule string")
+
 _PERSON = StructType([
     StructField("name", _fields("title string, first string, last string")),
     StructField("gender", StringType()),

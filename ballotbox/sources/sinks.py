@@ -1,10 +1,8 @@
-"""Writers: message folders or topics, per-batch folders, and fresh table sets."""
+"""Writers: message folders or topics, and per-batch folders."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from ballotbox import schemas
+from pyspark.sql import DataFrame
 
 
 def publish_messages(messages: DataFrame, target: str, fmt: str = "parquet",
@@ -28,26 +26,3 @@ def overwrite_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet
     path = batch_dir(root, batch_id)
     df.write.mode("overwrite").format(fmt).save(path)
     return path
-
-
-def create_empty_tables(spark: SparkSession, root: str,
-                        names: tuple[str, ...] = ("parties", "constituencies", "candidates",
-                                                  "voters", "votes")) -> dict[str, str]:
-    """A fresh set of empty Parquet tables with the declared schemas under ``root``.
-
-    Resetting the election schema makes a new set rather than deleting the old
-    one, so readers of the previous set are never disturbed.
-    """
-    paths = {}
-    for name in names:
-        path = f"{root.rstrip('/')}/{name}"
-        spark.createDataFrame([], schemas.TABLES[name]).write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths
-
-
-def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)

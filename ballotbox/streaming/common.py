@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -49,10 +50,14 @@ def event_time(events: DataFrame, delay: str = "1 minute") -> DataFrame:
             .withWatermark("event_time", delay))
 
 
-def read_batches(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
-    """Every per-batch folder under ``root`` with its ``batch_id`` column."""
-    reader = spark.read.option("basePath", root)
-    if schema is not None:
-        reader = reader.schema(StructType(list(schema.fields)
-                                          + [StructField("batch_id", LongType())]))
-    return reader.parquet(f"{root.rstrip('/')}/batch_id=*")
+def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Every per-batch folder under ``root`` with its ``batch_id`` column; no rows if the
+    stream had none to write."""
+    schema = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+    try:
+        return (spark.read.option("basePath", root).schema(schema)
+                .parquet(f"{root.rstrip('/')}/batch_id=*"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

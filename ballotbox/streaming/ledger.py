@@ -58,5 +58,5 @@ def run_ledger(spark: SparkSession, messages: DataFrame, voters: DataFrame,
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The ledger: one row per (voter_id, candidate_id) with the earliest time."""
-    return (read_batches(spark, f"{root}/ledger").groupBy("voter_id", "candidate_id")
+    return (read_batches(spark, f"{root}/ledger", schemas.VOTES).groupBy("voter_id", "candidate_id")
             .agg(F.min("voting_time").alias("voting_time")))

@@ -85,7 +85,7 @@ def run_constituency_turnout(messages: DataFrame, root: str,
 
 def read_changelog(spark: SparkSession, changelog_dir: str, schema=schemas.TALLY_ROW) -> DataFrame:
     """The published changelog decoded, with the ``batch_id`` that published each row."""
-    raw = read_batches(spark, changelog_dir)
+    raw = read_batches(spark, changelog_dir, schemas.PUBLISHED)
     row = parse_json(F.col("value"), schema)
     return raw.select("batch_id", *[row[f.name].alias(f.name) for f in schema.fields])
 

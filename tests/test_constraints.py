@@ -67,7 +67,7 @@ def test_empty_table_has_no_violations(spark):
     assert q.check_primary_key(df, "voters", FIELDS).count() == 0
 
 
-def test_load_keeps_valid_rows_parents_first(spark, tmp_path):
+def test_load_keeps_valid_rows_parents_first(spark):
     parties = spark.createDataFrame([("A", "Alpha"), ("B", None)], schemas.PARTIES)
     cons = spark.createDataFrame([("K1", "One", "S"), ("K2", "Two", None)], schemas.CONSTITUENCIES)
     cands = spark.createDataFrame([
@@ -81,22 +81,21 @@ def test_load_keeps_valid_rows_parents_first(spark, tmp_path):
     ], schemas.CANDIDATES)
     voters = spark.createDataFrame([voter(), voter(id="v2", constituency_id="K2"),
                                     voter(id="v3", phone_number="123")], schemas.VOTERS)
-    root = str(tmp_path / "load")
     summary = load_election(spark, {"parties": parties, "constituencies": cons,
-                                    "candidates": cands, "voters": voters}, root)
+                                    "candidates": cands, "voters": voters}, "checked_load")
     got = {r["table_name"]: (r["rows_in"], r["loaded"], r["rejected"]) for r in summary.collect()}
     assert got == {"parties": (2, 1, 1), "constituencies": (2, 1, 1),
                    "candidates": (7, 2, 5), "voters": (3, 1, 2)}
-    loaded = spark.read.parquet(f"{root}/election/candidates")
+    loaded = spark.table("checked_load.candidates")
     assert sorted(r["id"] for r in loaded.collect()) == ["c1", "c4"]
     rules = {(r["table_name"], r["id"], r["rule"]) for r in
-             spark.read.parquet(f"{root}/quarantine").collect()}
+             spark.table("checked_load.quarantine").collect()}
     assert ("candidates", "c2", "unresolved:party_id") in rules
     assert ("candidates", "c1", "duplicate_copy") in rules
     assert ("candidates", "c5", "conflicting_versions") in rules
     assert ("voters", "v2", "unresolved:constituency_id") in rules
     assert ("voters", "v3", "exact_length:phone_number") in rules
-    assert spark.read.parquet(f"{root}/election/votes").count() == 0
+    assert spark.table("checked_load.votes").count() == 0
 
 
 def test_registrant_rule_rejects_unknown_constituency(spark):

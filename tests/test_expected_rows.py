@@ -52,7 +52,7 @@ def test_rosters(spark):
 def test_votes_follow_the_roster_and_keep_nulls_in_the_message(spark):
     roster = registry.candidate_roster(candidates(spark))
     roll = voters(spark, ("v1", "K1"), ("v1", "K1"), ("v2", "K2"), ("v3", "K9"), ("v4", None))
-    votes = registry.cast_votes(roll, roster, 1000)
+    votes = registry.cast_votes(roll, roster, F.lit(1000))
     first = ["c1", "c2"][hashed("vote:v1") % 2]
     assert rows(votes.select("id", "candidate_id", "voted_time")) == [("v1", first, 1000), ("v2", "c3", 1000)]
     sent = {r["key"]: json.loads(r["value"]) for r in registry.keyed_vote_messages(votes).collect()}
