@@ -38,6 +38,9 @@ TALLY_ROW = _fields("constituency_id string, candidate_id string, vote_count big
                     "state string")
 TALLY_FIELDS = [f.name for f in TALLY_ROW.fields]
 
+# The same with the place of its message in the changelog, as held between merges.
+HELD_TALLY_ROW = StructType([*TALLY_ROW.fields, *_fields("timestamp timestamp, partition int, offset bigint").fields])
+
 # Votes polled per constituency, as the live turnout count publishes it.
 VOTES_POLLED = _fields("constituency_id string, votes_polled bigint")
 

@@ -28,6 +28,14 @@ def finish(query: StreamingQuery, trigger: str | None) -> StreamingQuery:
     return query
 
 
+def print_batches(rows: DataFrame, trigger: str | None = None, output_mode: str = "append",
+                  most_rows: int = 1000) -> StreamingQuery:
+    """Print the rows of each micro-batch in full width, ``most_rows`` of them at most."""
+    writer = (rows.writeStream.outputMode(output_mode).format("console")
+              .option("truncate", False).option("numRows", most_rows))
+    return finish(with_trigger(writer, trigger).start(), trigger)
+
+
 def parse_vote_stream(messages: DataFrame) -> DataFrame:
     """Messages to parsed vote events, dropping copies of one (partition, offset).
 

@@ -1,9 +1,9 @@
 """Live party results from the tally changelog stream.
 
 Each non-empty micro-batch: its decoded rows go to their own batch folder
-(overwritten on replay), are merged into a new compacted tally version, and the
-result views are recomputed over the full compacted tally and written under
-that version. An empty micro-batch changes nothing.
+(overwritten on replay), are merged into the buckets of the held tally that they
+touch, and the result views are recomputed over the full tally and written under
+the batch's version. An empty micro-batch changes nothing.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ballotbox import schemas
 from ballotbox.operators import results as res
 from ballotbox.sources.messages import counted_tally_rows
 from ballotbox.sources.sinks import overwrite_batch
 from ballotbox.streaming import compaction
+from ballotbox.streaming.buckets import HeldTally
 from ballotbox.streaming.common import finish, with_trigger
 
 VIEWS = {
@@ -40,15 +40,16 @@ def write_views(tally: DataFrame, root: str, version: int) -> None:
 
 def refresh_batch(spark: SparkSession, root: str):
     """The ``foreachBatch`` function of the live results job."""
+    held = HeldTally(spark, f"{root}/held")
+
     def apply(messages: DataFrame, batch_id: int) -> None:
         rows = counted_tally_rows(messages).persist()
         try:
             if rows.isEmpty():
                 return
             overwrite_batch(rows, f"{root}/changelog", batch_id)
-            compaction.merge_batch(spark, f"{root}/tally", batch_id, rows, record=False)
-            write_views(compaction.read_version(spark, f"{root}/tally", batch_id)
-                        .select(*schemas.TALLY_FIELDS), root, batch_id)
+            held.merge(batch_id, rows)
+            write_views(held.read(batch_id), root, batch_id)
             compaction.record_version(spark, f"{root}/tally", batch_id)
         finally:
             rows.unpersist()

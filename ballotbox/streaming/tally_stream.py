@@ -83,6 +83,15 @@ def run_constituency_turnout(messages: DataFrame, root: str,
     return start_count(counts, TallyPaths(root), "turnout", trigger)
 
 
+def counts_in_state(spark: SparkSession, root: str) -> DataFrame:
+    """The votes per (constituency_id, candidate_id) that the live count under ``root`` goes on
+    from after a restart, read from its stored state. They include candidates that the
+    dimension doesn't know, but not messages without a candidate."""
+    state = (spark.read.format("statestore").option("operatorId", 0)  # the count; 1 holds message ids
+             .load(TallyPaths(root).checkpoint("tally")))
+    return state.select("key.*", F.col("value.count").alias("vote_count"))
+
+
 def read_changelog(spark: SparkSession, changelog_dir: str, schema=schemas.TALLY_ROW) -> DataFrame:
     """The published changelog decoded, with the ``batch_id`` that published each row."""
     raw = read_batches(spark, changelog_dir, schemas.PUBLISHED)
