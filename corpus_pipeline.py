@@ -13,39 +13,79 @@ LEAST_SCORE = 0.3  # of a text's letter runs that must belong to its language
 MOST_COPIES = 2  # of a document, to bring the sources near their weights
 
 
+def apart(docs: DataFrame, *own: str) -> DataFrame:
+    """The columns ``own``, and all others in the struct ``given``, where no added name clashes."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in own]
+    return docs.select(*own, F.struct(F.lit(0).alias("_"), *others).alias("given"))
+
+
+def together(rows: DataFrame, docs: DataFrame, *own: str) -> DataFrame:
+    """The columns of ``docs`` again, of ``rows`` that come from :func:`apart`."""
+    return rows.select(*(F.col(name) if name in own else F.col(f"given.`{name}`") for name in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without letters or in no language that the labelled ones teach."""
+    """Drop documents without letters or in no language that the labelled ones teach.
+
+    That includes null and empty texts. Ids and other columns don't matter.
+    """
     model = language_id.learn_languages(docs)
-    judged = language_id.predict_languages(docs, model)
+    judged = language_id.predict_languages(apart(docs, "text"), model)
     known = (F.col("lang_pred") != language_id.UNDECIDED) & (F.col("score") >= LEAST_SCORE)
-    return judged.where(known).select(docs.columns)
+    return together(judged.where(known), docs, "text")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take out lines that repeat earlier ones, and documents of which nothing is left."""
-    lines = line_dedup.deduplicate_lines(docs).where("size(removed_lines) = 0 or trim(text) <> ''")
+    """Take out lines that repeat earlier ones, and documents of which nothing is left.
+
+    Texts without repeated lines stay as they are, null and empty ones too; so do rows repeated
+    with their id, which count as one document here.
+    """
+    lines = line_dedup.deduplicate_lines(apart(docs, "doc_id", "text"))
+    lines = together(lines.where("size(removed_lines) = 0 or trim(text) <> ''"), docs, "doc_id", "text")
     return lines.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80 % of its runs of five words."""
-    groups = jaccard_join.join_similar(docs, width=5, percent=80)
-    copies = stored(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group that shares 80 % of its runs of five words.
+
+    It is the one with the smallest id; null ids come last. Each row stands for itself: of rows
+    with one id only those go that are copies, and repeated rows leave one. Texts that are null
+    or without words are no copies.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("given")),
+                  "numbered-documents")
+    groups = stored(jaccard_join.join_similar(
+        rows.select(F.col("row").alias("doc_id"), "given.text"), width=5, percent=80)
+        .select(F.col("doc_id").alias("row"), "component_id"), "near-copies")
+    shared = groups.where("row <> component_id").select("component_id").distinct()
+    members = stored(groups.join(shared, "component_id").join(rows.select("row", "given.doc_id"), "row"), "members")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).getField("row").alias("first"))
+    copies = stored(members.join(first, "component_id").where("row <> first").select("row"), "copies")
+    return rows.join(copies, "row", "left_anti").select("given.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take every document once or twice, so that the sources' shares come nearest to their weights."""
-    sized = docs.withColumns({"size": mixing.word_count(F.col("text")), "sources": F.array("source")})
-    sizes = {r.source: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    """Take every document once or twice, so that the sources' shares come nearest to their weights.
+
+    A null source is a source; documents without words are taken once.
+    """
+    sized = docs.select("doc_id", mixing.word_count(F.col("text")).alias("size"),
+                        F.array("source").alias("sources"), F.struct("*").alias("given"))
+    sizes = {r.source: r["size"] for r in sized.groupBy(F.col("sources")[0].alias("source")).agg(
+        F.sum("size").alias("size")).collect()}
     targets = mixing.nearest_targets(sizes, source_weights(list(sizes)), MOST_COPIES)
     mixed = mixing.mix(sized, targets, MOST_COPIES)
     times = F.array_repeat(F.lit(0), F.greatest(F.lit(1), "copies"))
-    return mixed.withColumn("again", F.explode(times)).select(docs.columns)
+    return mixed.withColumn("again", F.explode(times)).select("given.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of all documents, placed in sequences of 2048 tokens."""
+    """The pieces of all documents, placed in sequences of 2048 tokens.
+
+    A null text is an empty one, and each repeated row is packed. Other columns aren't returned.
+    """
     return packing.pack_documents(docs, vocabulary_file())
 
 
