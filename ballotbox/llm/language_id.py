@@ -63,17 +63,25 @@ def _slots(keys: np.ndarray, size: int) -> Iterator[np.ndarray]:
 
 
 class LanguageFilter:
-    """Which languages use which n-grams; ``languages`` are in order of their frequency."""
+    """Which languages use which n-grams; ``languages`` are in order of their frequency.
+
+    ``masks`` has a row for each of ``keys``, with a bit per language in words of 64.
+    """
 
     def __init__(self, languages: list[str], keys: np.ndarray, masks: np.ndarray):
         self.languages = languages
         kind = np.uint8 if len(languages) <= 8 else np.uint64
         self.size = 1 << min(20, max(10, int(24 * len(keys)).bit_length()))
-        self.slots = np.zeros(self.size, kind)
+        self.slots = np.zeros((self.size, masks.shape[1]), kind)
         for slot in _slots(keys, self.size):
             np.bitwise_or.at(self.slots, slot.astype(np.int64), masks.astype(kind))
-        self.false_rate = [float(((self.slots >> kind(k)) & kind(1)).mean()) ** PROBES
-                           for k in range(len(languages))]
+        self.false_rate = [float(self.bit(self.slots, k).mean()) ** PROBES for k in range(len(languages))]
+
+    @staticmethod
+    def bit(masks: np.ndarray, language: int) -> np.ndarray:
+        """Whether each mask has the language, as 0 or 1."""
+        kind = masks.dtype.type
+        return (masks[:, language // 64] >> kind(language % 64)) & kind(1)
 
     def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of the best language for each text, and a score from 0 to 1."""
@@ -85,8 +93,7 @@ class LanguageFilter:
         sizes = np.diff(borders)
         shares = np.empty((len(sizes), len(self.languages)))
         for k, rate in enumerate(self.false_rate):
-            hits = np.add.reduceat((found >> found.dtype.type(k)) & found.dtype.type(1),
-                                   borders[:-1], dtype=np.int64)
+            hits = np.add.reduceat(self.bit(found, k), borders[:-1], dtype=np.int64)
             shares[:, k] = (hits / sizes - rate) / max(1e-9, 1 - rate)
         return shares.argmax(axis=1), shares.max(axis=1).clip(0, 1)
 
@@ -97,15 +104,14 @@ def learn_languages(labelled: DataFrame, most_documents: int = 4000, least_share
 
     A language uses an n-gram that makes up at least ``least_share`` of its own n-grams and at
     least ``least_part`` of the share it has in the language where it is most common. Rows
-    without text or language are left out. More than 64 languages are an error.
+    without text or language are left out.
     """
     labelled = labelled.select("text", "lang").dropna()
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().limit(65).collect()}
-    if len(counts) > 64:
-        raise ValueError("a mask holds up to 64 languages")
+    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row a language
     languages = sorted(counts, key=lambda name: (-counts[name], name))
     if not languages:
-        return LanguageFilter([UNDECIDED], np.zeros(0, np.uint32), np.zeros(0, np.uint64))
+        return LanguageFilter([UNDECIDED], np.zeros(0, np.uint32), np.zeros((0, 1), np.uint64))
+    words = -(-len(languages) // 64)
     share = F.create_map(*(F.lit(x) for name in languages
                            for x in (name, most_documents / counts[name])))[F.col("lang")]
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
@@ -128,11 +134,12 @@ def learn_languages(labelled: DataFrame, most_documents: int = 4000, least_share
     used = (sums.withColumn("share", F.col("times") / total).where(F.col("share") >= least_share)
             .groupBy("ngram").agg(F.max("share").alias("top"),
                                   F.collect_list(F.struct("language", "share")).alias("each"))
-            .selectExpr("ngram", f"""aggregate(
-                filter(each, e -> e.share >= {least_part} * top), 0L,
-                (mask, e) -> mask | shiftleft(1L, cast(e.language as int))) as mask""").toArrow())
-    return LanguageFilter(languages, used.column("ngram").to_numpy(),
-                          used.column("mask").to_numpy().view(np.uint64))
+            .selectExpr("ngram", *(f"""aggregate(
+                filter(each, e -> e.share >= {least_part} * top and e.language div 64 = {k}), 0L,
+                (mask, e) -> mask | shiftleft(1L, cast(e.language % 64 as int))) as mask{k}"""
+                                   for k in range(words))).toArrow())
+    masks = np.stack([used.column(f"mask{k}").to_numpy().view(np.uint64) for k in range(words)], axis=1)
+    return LanguageFilter(languages, used.column("ngram").to_numpy(), masks)
 
 
 def predict_languages(docs: DataFrame, model: LanguageFilter, text: str = "text") -> DataFrame:

@@ -172,12 +172,20 @@ class LanguageModel:
     pair_weight: float
     pair_counts: DataFrame | None  # of all pairs, for those that the filter doesn't hold
 
-    def pair_gains(self, tokens: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    @property
+    def asked_fields(self) -> int:
+        """With a complete filter of words, no word has to be looked up along with a pair."""
+        return 4 if self.words.skipped else 2
+
+    def pair_gains(self, tokens: np.ndarray, borders: np.ndarray,
+                   learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """What the pairs add to the log10 probabilities of the single words.
 
         Returns it for each token, then the places of the tokens whose pair must be looked up,
         and those pairs: a count of ``times`` adds log10(1 + ``ratio`` * ``times``). Where the
         filter doesn't hold ``before`` or ``word``, these are set and not yet in ``ratio``.
+        ``learnt`` tells which tokens are in texts that the model knows: a pair of theirs that
+        occurs so rarely that only single ones are left out needn't be looked up.
         """
         keys, before = pair_keys(tokens, borders)
         levels = self.words.levels(np.concatenate([tokens, before[borders[:-1]]]))
@@ -190,13 +198,16 @@ class LanguageModel:
                  / np.where(first > 0, most_before, 1) / np.where(own > 0, least_of(own) + 1, 1))
         pair = np.zeros(len(tokens))
         pair[held] = least_of(self.pairs.levels(keys[held]))
+        if self.pairs.skipped == 1:
+            pair[held & learnt & (pair == 0)] = 1
         rare = held & (pair == 0) if self.pairs.skipped else np.zeros(len(tokens), bool)
         at = np.flatnonzero(rare | ~held if self.words.skipped else rare)
         pair = np.minimum(pair, np.minimum(most_before, most_own))  # a pair is no more frequent
         asked = pa.StructArray.from_arrays(
             [pa.array(keys[at].view(np.int64)), pa.array(ratio[at].astype(np.float32)),
              pa.array(before[at].view(np.int64), mask=first[at] > 0),
-             pa.array(tokens[at].view(np.int64), mask=own[at] > 0)], ["pair", "ratio", "before", "word"])
+             pa.array(tokens[at].view(np.int64), mask=own[at] > 0)][:self.asked_fields],
+            ["pair", "ratio", "before", "word"][:self.asked_fields])
         return np.log10(1 + ratio * pair), at, asked
 
 
@@ -232,14 +243,15 @@ def _rare_pair_gains(asked: DataFrame, model: LanguageModel, words: DataFrame) -
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame,
-                frequent_words: int = 250_000) -> DataFrame:
+                frequent_words: int = 250_000, learnt: str | None = None) -> DataFrame:
     """Score the whole ``text`` of each row of ``docs``.
 
     Returns the columns of ``docs`` without ``text``, and ``n_tokens`` (words and one end),
     ``n_known`` (those in ``words``), ``base_score`` (log10 probability by add-one word
     counts) and ``score`` (by the model). Null counts as an empty text. The exact counts of up
     to ``frequent_words`` common words go to all tasks; rarer ones are joined, and so are the
-    counts of pairs that the model's filter has no room for.
+    counts of pairs that the model's filter has no room for. ``learnt`` may name a boolean column
+    that tells which texts the model was learnt from; it spares looking up most of their pairs.
     """
     spark = docs.sparkSession
     known = words.agg(F.count("*"), F.sum("times")).first()
@@ -266,7 +278,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame,
             common = keys[at] == tokens
             known = np.where(common, np.log10(times[at] + 1.0), 0.0)
             single = np.where(common, np.log10(least_of(level_of(np.maximum(times[at], 1))) + 1), 0.0)
-            gains, asked_at, asked = model.pair_gains(tokens, borders)
+            gains, asked_at, asked = model.pair_gains(
+                tokens, borders, np.repeat(batch.column("learnt").to_numpy(zero_copy_only=False), np.diff(borders)))
             begin = borders[:-1]
             ends = np.concatenate([[0], np.cumsum(~common)])[borders]
             columns = [np.diff(borders), np.add.reduceat(common, begin, dtype=np.int64),
@@ -282,11 +295,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame,
 
     results = ("text", "n_tokens", "n_known", "base_score", "score")
     given = F.struct(F.lit(0).alias("_"), *(name for name in docs.columns if name not in results))
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), given.alias("given"), "text")
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), given.alias("given"), "text",
+                           F.coalesce(F.col(learnt) if learnt else F.lit(False), F.lit(False)).alias("learnt"))
     added = StructType.fromDDL("n_tokens long, n_common long, common_score double, "
                                "model_score double, rare array<long>, "
-                               "asked array<struct<pair:long,ratio:float,before:long,word:long>>")
-    kinds = StructType(numbered.drop("text").schema.fields + added.fields)
+                               "asked array<struct<pair:long,ratio:float"
+                               + (",before:long,word:long" if model.words.skipped else "") + ">>")
+    kinds = StructType(numbered.drop("text", "learnt").schema.fields + added.fields)
     scored = stored(numbered.mapInArrow(score, kinds), "scored-texts")
     rare = (scored.select("row", F.explode("rare").alias("ngram")).join(words, "ngram")
             .groupBy("row").agg(F.count("*").alias("n_rare"),

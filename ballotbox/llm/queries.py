@@ -40,11 +40,12 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probabilities of all documents by a model learnt without a seventh of them."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     docs = docs.withColumn("held_out", language_id.fold(F.col("doc_id"), 7) == 2)
-    texts = docs.where("not held_out")
+    docs = docs.withColumn("learnt", ~F.col("held_out"))
+    texts = docs.where("learnt")
     words = language_model.word_counts(texts)
     model = language_model.learn(texts, words)
     trained = words.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
-    return (language_model.score_texts(docs, model, words)
+    return (language_model.score_texts(docs, model, words, learnt="learnt")
             .withColumn("train_tokens", F.lit(trained).cast("long"))
             .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens",
                     "base_score", "score"))

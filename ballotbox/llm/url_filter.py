@@ -25,7 +25,7 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 def canonical(host: Column, path: Column) -> tuple[Column, Column]:
     """Without a leading ``www.`` or ``m.``, and without ``.html`` or ``/`` at the end."""
-    return F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(\.html|/)+$", "")
+    return F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(\.html|/)++$", "")
 
 
 def _key(host: Column, path: Column, exact: bool) -> Column:
