@@ -10,6 +10,7 @@ from ballotbox import schemas
 from ballotbox.functions.codec import row_to_json
 from ballotbox.functions.hashing import pick_from_array, salted_hash
 from ballotbox.functions.text import full_name, repeatable_id
+from ballotbox.operators.paging import SLICE_ROWS, index_pages
 from ballotbox.operators.quality import GENDERS
 
 
@@ -61,11 +62,20 @@ def page(df: DataFrame, order: list, size: int, number: int) -> DataFrame:
     return numbered.filter(F.col("position") > upto - size)
 
 
+def roll_order() -> list[Column]:
+    """The fixed order of the roll: by every column, NULLs first."""
+    return [F.col(name).asc_nulls_first() for name in schemas.VOTERS.fieldNames()]
+
+
 def voter_page(voters: DataFrame, size: int, number: int) -> DataFrame:
-    """One page of the roll ordered by every column (NULLs first), the last partial page kept."""
-    cols = [f.name for f in schemas.VOTERS.fields]
-    order = [F.col(c).asc_nulls_first() for c in cols]
-    return page(voters, order, size, number).select("position", *cols)
+    """One page of the roll in its fixed order, the last partial page kept.
+
+    An early page is a distributed top-k; a later one is looked up in an index of the roll."""
+    if size * number <= SLICE_ROWS:
+        found = page(voters, roll_order(), size, number)
+    else:
+        found = index_pages(voters, roll_order()).page(size, number)
+    return found.select("position", *schemas.VOTERS.fieldNames())
 
 
 def sample_exact(df: DataFrame, key: str, salt: str, n: int) -> DataFrame:

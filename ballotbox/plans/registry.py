@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ballotbox.operators import registry as reg
+from ballotbox.operators.paging import PageIndex, index_pages
 from ballotbox.sources.tables import read_table, written_table
 
 # Repeatable-sampling salts and sizes.
@@ -43,6 +44,11 @@ def voter_page(spark: SparkSession, tables_dir: str, size: int = 20,
     return reg.voter_page(read_table(spark, tables_dir, "voters"), size, number)
 
 
+def voter_roll_index(spark: SparkSession, tables_dir: str) -> PageIndex:
+    """The roll sorted once, for reading many of its pages."""
+    return index_pages(read_table(spark, tables_dir, "voters"), reg.roll_order())
+
+
 def constituency_sample(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """A repeatable sample of exactly ``n`` constituencies."""
     return reg.sample_exact(read_table(spark, tables_dir, "constituencies"), "id",
