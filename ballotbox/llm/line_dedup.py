@@ -23,9 +23,14 @@ def _place() -> Column:
     return F.struct("doc", "content", "line")
 
 
+def order_of(doc_id: Column) -> Column:
+    """The ids in the order of their lines; a null id comes last."""
+    return F.coalesce(doc_id.cast("long"), F.lit((1 << 63) - 1))
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     """Each document under its id (null ids last) and the hash of its text."""
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
+    return docs.select(order_of(F.col("doc_id")).alias("doc"),
                        F.xxhash64("text").alias("content"), "text")
 
 
@@ -117,7 +122,7 @@ def deduplicate_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     among different texts with one id, or with none, the order is fixed but arbitrary.
     """
     removed = repeated_lines(docs, min_words).withColumnRenamed("removed", "removed_lines")
-    doc = F.coalesce(F.col("d.doc_id").cast("long"), F.lit((1 << 63) - 1))
+    doc = order_of(F.col("d.doc_id"))
     joined = docs.drop("removed_lines").alias("d").join(
         removed.alias("r"), (doc == F.col("r.doc")) & (F.xxhash64("d.text") == F.col("r.content")), "left")
     kept = F.expr("array_join(filter(split(d.text, '\\n'), "

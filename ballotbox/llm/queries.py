@@ -113,7 +113,7 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     removed = line_dedup.repeated_lines(docs)
     lines = docs.select("doc_id", F.xxhash64("text").alias("content"),
                         F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
-    return (lines.join(removed, (F.col("doc_id") == F.col("doc")) & (lines.content == removed.content), "left")
+    return (lines.join(removed, (line_dedup.order_of(F.col("doc_id")) == F.col("doc")) & (lines.content == removed.content), "left")
             .select("doc_id", "n_lines", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
                     "removed"))
 

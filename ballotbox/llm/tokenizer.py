@@ -29,7 +29,8 @@ class WordTokenizer:
         with open(vocabulary_file, encoding="utf-8") as file:
             described = json.load(file)
         letters = _printable_bytes()
-        special = {token["content"] for token in described["added_tokens"]}
+        special = {token["content"]: token["id"] for token in described["added_tokens"]}
+        self._special = {text: np.array([number], "<u4").tobytes() for text, number in special.items()}
         ranks = {bytes(letters[c] for c in piece): number
                  for piece, number in described["model"]["vocab"].items() if piece not in special}
         self._encode = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks,
@@ -61,6 +62,9 @@ class WordTokenizer:
         return ids
 
     def encode(self, text: str) -> bytes:
+        for mark, number in self._special.items():
+            if mark in text:  # a single id, wherever it stands
+                return number.join(map(self.encode, text.split(mark)))
         lines = text.split("\n")
         if "  " in text or any(not line or line[0].isspace() or line[-1] == " " for line in lines):
             return self._ids(text)  # runs of white space belong together

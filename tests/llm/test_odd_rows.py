@@ -1,10 +1,14 @@
 """Rows that once stopped a job or took clean documents along. All texts are made up for the tests."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ballotbox.llm import language_id, personal_data, url_filter
+from ballotbox.llm.queries import repeated_lines, vocabulary_file
+from ballotbox.llm.tokenizer import WordTokenizer
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, score string, size string, "
           "sources string, copies string, again string, removed_lines string, given string, row string")
@@ -44,6 +48,18 @@ def test_packing_takes_repeated_and_null_ids(spark, documents):
     assert corpus_pipeline.pack_sequences(spark, documents.limit(0), "").count() == 0
 
 
+def test_marks_of_the_vocabulary_are_single_tokens():
+    own, plain = WordTokenizer(vocabulary_file()), Tokenizer.from_file(vocabulary_file())
+    for text in ("<|endoftext|>", "a <|endoftext|> b\n<|endoftext|><|endoftext|>c.", "x  <|endoftext|>\n\ny", "<|end|>"):
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_repeated_lines_of_rows_without_an_id_are_reported(spark, tmp_path):
+    rows = [(1, "a line that many share here\nown"), (None, "other\na line that many share here")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert {r.doc_id: r.removed for r in repeated_lines(spark, str(tmp_path)).collect()} == {1: None, None: [1]}
+
+
 def test_very_many_labels_and_slashes(spark):
     text = "a@b" + ".c" * 40_000
     docs = spark.createDataFrame([(1, text + " end")], "doc_id long, text string")
