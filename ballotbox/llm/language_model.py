@@ -227,8 +227,8 @@ def _rare_pair_gains(asked: DataFrame, model: LanguageModel, words: DataFrame) -
             counted = (found.where(F.col(word).isNotNull()).join(words.toDF(word, "word_times"), word)
                        .withColumn("ratio", F.col("ratio") / divisor).drop("word_times"))
             found = found.where(F.col(word).isNull()).unionByName(counted)
-    return found.groupBy("row").agg(
-        F.sum(F.log10(1 + F.col("ratio") * _least(_level("times")))).alias("rare_pair_score"))
+    return stored(found.groupBy("row").agg(
+        F.sum(F.log10(1 + F.col("ratio") * _least(_level("times")))).alias("rare_pair_score")), "rare-pair-scores")
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame,
