@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -217,9 +218,20 @@ def learn(texts: DataFrame, words: DataFrame, filter_bytes: int = 24 << 20,
                          (total or 0) + 1, pair_weight, pairs)
 
 
-def _rare_pair_gains(asked: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
-    """Per ``row`` what the pairs ``asked`` for add to its score, as ``rare_pair_score``."""
-    found = asked.join(model.pair_counts.withColumnRenamed("ngram", "pair"), "pair").drop("pair")
+def _rare_pair_gains(asked: DataFrame, model: LanguageModel, words: DataFrame, portions: int = 4) -> DataFrame:
+    """Per ``row`` what the pairs ``asked`` for add to its score, as ``rare_pair_score``.
+
+    Pairs are looked up in ``portions``, one after the other: the shuffle files of each are gone
+    before the next, which matters as there are about as many pairs as words.
+    """
+    return reduce(DataFrame.unionByName, [
+        _portion_gains(*(pairs.where(F.pmod("pair", F.lit(portions)) == k) for pairs in
+                         (asked, model.pair_counts.withColumnRenamed("ngram", "pair"))), model, words)
+        for k in range(portions)]).groupBy("row").agg(F.sum("rare_pair_score").alias("rare_pair_score"))
+
+
+def _portion_gains(asked: DataFrame, counts: DataFrame, model: LanguageModel, words: DataFrame) -> DataFrame:
+    found = asked.join(counts, "pair").drop("pair")
     if model.words.skipped:
         level = _level("word_times")
         for word, divisor in (("before", _least(level + 1) - 1), ("word", _least(level) + 1)):
