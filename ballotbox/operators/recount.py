@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotbox.functions.text import pct_half_up
+from ballotbox.operators.results import constituency_leader, ranked_in_constituency
 from ballotbox.operators.tally import TALLY_KEY
 
 
@@ -63,10 +64,47 @@ def first_votes(judged: DataFrame) -> DataFrame:
     """The one vote of each voter that counts: the earliest cast, then the earliest to arrive."""
     first = F.min(F.struct("voted_time", "timestamp", "partition", "offset", "candidate_id")).alias("first")
     return (judged.filter(F.col("reason").isNull()).groupBy("id").agg(first)
-            .select("first.partition", "first.offset", "first.candidate_id"))
+            .select("id", "first.partition", "first.offset", "first.candidate_id"))
 
 
 def set_aside(judged: DataFrame, counted: DataFrame) -> DataFrame:
     """The messages that aren't in ``counted``, with the reason."""
     return (judged.join(counted.select("partition", "offset"), ["partition", "offset"], "left_anti")
             .withColumn("reason", F.coalesce("reason", F.lit("later_vote"))))
+
+
+def decided_constituencies(counted: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Whether the voters who have no vote in ``counted`` could still change who leads.
+
+    Candidates without votes stand too. Constituencies without a counted vote are left out.
+    """
+    standing = (candidates.filter(F.col("constituency_id").isNotNull())
+                .select(F.col("id").alias("candidate_id"), "constituency_id").distinct())
+    votes = counted.groupBy("candidate_id").agg(F.count(F.lit(1)).alias("vote_count"))
+    tally = standing.join(votes, "candidate_id", "left").fillna(0, ["vote_count"])
+    first, second = (F.when(F.col("rank") == k, F.col("vote_count")) for k in (1, 2))
+    leaders = (ranked_in_constituency(tally).filter("rank <= 2").groupBy("constituency_id").agg(
+        F.max(F.when(F.col("rank") == 1, F.col("candidate_id"))).alias("leader_id"),
+        F.max(first).alias("leader_votes"), F.max(second).alias("runner_up_votes"))
+        .filter("leader_votes > 0"))
+    outstanding = (voters.select("id", "constituency_id").distinct()
+                   .join(counted.select("id"), "id", "left_anti")
+                   .groupBy("constituency_id").agg(F.count("id").alias("outstanding")))
+    lead = F.col("leader_votes") - F.col("runner_up_votes")
+    return (leaders.join(outstanding, "constituency_id", "left").fillna(0, ["outstanding"])
+            .select("constituency_id", "leader_id", "leader_votes", "runner_up_votes", "outstanding",
+                    F.coalesce(lead > F.col("outstanding"), F.lit(True)).alias("decided")))
+
+
+def changed_winners(published: DataFrame, recounted: DataFrame) -> DataFrame:
+    """Constituencies whose winners differ between two tallies, or that only one of them has."""
+    winner = F.struct("candidate_id", "party_name", "vote_count")
+    sides = [constituency_leader(tally).select("constituency_id", winner.alias(side))
+             for tally, side in ((published, "published"), (recounted, "recounted"))]
+    both = (sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy("constituency_id")
+            .agg(F.max("published").alias("published"), F.max("recounted").alias("recounted")))
+    return (both.filter(~F.col("published.candidate_id").eqNullSafe(F.col("recounted.candidate_id")))
+            .select("constituency_id", *(
+                F.col(f"{side}.{field}").alias(f"{side}_{name}") for side in ("published", "recounted")
+                for field, name in (("candidate_id", "winner_id"), ("party_name", "party"),
+                                    ("vote_count", "votes")))))

@@ -1,4 +1,4 @@
-"""A whole election in one run: loading, casting, counting and the results."""
+"""Whole elections: in one run, from loading to the results, or in phases by state."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from ballotbox import schemas
 from ballotbox.functions.codec import parse_json, row_to_json
-from ballotbox.operators import quality
+from ballotbox.operators import quality, registry
 from ballotbox.operators import tally as ops
-from ballotbox.plans.loads import CAST_TIME, cast_and_record, load_election
+from ballotbox.plans.loads import CAST_TIME, cast_and_record, checked_registrants, load_election, record_votes
 from ballotbox.plans.refresh import REFRESH_VIEWS
-from ballotbox.sources.schema_tables import append_run, new_schema, rows_of, store_view
-from ballotbox.sources.tables import read_table
+from ballotbox.sources.schema_tables import (append_run, ensure_tables, has_run, new_schema, rows_of,
+                                             run_sizes, store_view)
+from ballotbox.sources.tables import read_table, written_table
 
 
 def _decoded(messages: DataFrame, schema) -> DataFrame:
@@ -49,3 +50,42 @@ def election_day_run(spark: SparkSession, tables_dir: str, schema: str | None =
     for name, view in REFRESH_VIEWS.items():
         store_view(spark, schema, name, view(tally), run)
     return tally
+
+
+def phased_election(spark: SparkSession, tables_dir: str, schema: str | None = None,
+                    voted_time: int | None = CAST_TIME) -> DataFrame:
+    """Hold the election state by state; returns what each phase adds to roll and ledger.
+
+    The states of the constituencies follow each other by name, none being the first. A phase
+    appends the accepted registrants of its state to ``voters`` of ``schema`` and their votes to
+    ``vote_messages`` and ``votes``; rejected registrants go to ``rejected_registrants``. A phase
+    that was held isn't held again, and one that broke off is completed. A constituency listed
+    under several states belongs to the first of them.
+    """
+    schema = schema or new_schema("phased_election")
+    ensure_tables(spark, schema)
+    constituencies = read_table(spark, tables_dir, "constituencies")
+    first = F.min(F.struct(F.col("state").isNotNull(), "state")).getField("state").alias("phase_state")
+    states = constituencies.groupBy(F.col("id").alias("constituency_id")).agg(first)
+    people = checked_registrants(spark, tables_dir)
+    append_run(spark, schema, "rejected_registrants", people.filter(F.col("rule").isNotNull()), "phases")
+    accepted = written_table(people.filter(F.col("rule").isNull()).join(states, "constituency_id"), "accepted")
+    roster = written_table(registry.candidate_roster(read_table(spark, tables_dir, "candidates")),
+                           "candidate_roster")
+
+    phases = sorted((r.state for r in constituencies.select("state").distinct().collect()),
+                    key=lambda state: (state is not None, state or ""))
+    runs = ["phase" if state is None else f"phase:{state}" for state in phases]
+    for state, run in zip(phases, runs):
+        append_run(spark, schema, "voters", accepted.filter(F.col("phase_state").eqNullSafe(F.lit(state))), run)
+        if not has_run(spark, schema, "votes", run):
+            record_votes(spark, rows_of(spark, schema, "voters", run), roster, schema, run, voted_time)
+
+    voters, votes = (run_sizes(spark, schema, name) for name in ("voters", "votes"))
+    rows, roll, ledger = [], 0, 0
+    for number, (state, run) in enumerate(zip(phases, runs), 1):
+        registered, cast = voters.get(run, 0), votes.get(run, 0)
+        roll, ledger = roll + registered, ledger + cast
+        rows.append((number, state, registered, cast, roll, ledger))
+    return spark.createDataFrame(rows, "phase int, state string, registered bigint, votes bigint, "
+                                       "roll_size bigint, ledger_size bigint")

@@ -94,6 +94,11 @@ def rows_of(spark: SparkSession, schema: str, name: str, run: str | None = None)
     return rows.drop(RUN)
 
 
+def run_sizes(spark: SparkSession, schema: str, name: str) -> dict[str, int]:
+    """How many rows each run added to a table."""
+    return dict(spark.table(_quoted(schema, name)).groupBy(RUN).count().collect())
+
+
 def store_view(spark: SparkSession, schema: str, name: str, rows: DataFrame, run: str) -> None:
     """Write a result view as a table of its own, in place of an earlier one."""
     create_table(spark, schema, name, rows.schema)
