@@ -68,3 +68,11 @@ def test_intake_and_casting_append_to_named_tables(spark):
     assert rows_of(spark, "town", "rejected_registrants", "a").count() > 0
     cast = [loads.vote_casting(spark, data_dir("sf0.001"), schema="town", run=run).count() for run in ("a", "b", "b")]
     assert rows_of(spark, "town", "votes").count() == cast[0] + cast[1]
+
+
+def test_a_phase_held_again_adds_nothing(spark):
+    first = rows(election_day.phased_election(spark, data_dir("sf0.001"), "phased"))
+    roll, ledger = (rows(rows_of(spark, "phased", name)) for name in ("voters", "votes"))
+    assert roll == rows(loads.registrant_intake(spark, data_dir("sf0.001")).select(*schemas.TABLES["voters"].fieldNames()))
+    assert rows(election_day.phased_election(spark, data_dir("sf0.001"), "phased")) == first
+    assert (roll, ledger) == tuple(rows(rows_of(spark, "phased", name)) for name in ("voters", "votes"))
