@@ -16,8 +16,11 @@ from ballotbox.session import new_run_dir
 from ballotbox.sources.messages import message_stream
 from ballotbox.sources.tables import read_table, table_path
 from ballotbox.streaming import ledger, live_results, tally_stream
+from ballotbox.streaming.election_night import start_election_night
 from ballotbox.streaming.tally_stream import TallyPaths
 
+PARTY_RESULTS = ("party_name string, total_votes bigint, share_pct double, "
+                 "candidates_with_votes bigint, seats_led bigint")
 
 
 def topic_stream(spark: SparkSession, tables_dir: str, topic_table: str) -> DataFrame:
@@ -64,11 +67,20 @@ def stream_live_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream_live_results")
     live_results.run_live_results(spark, topic_stream(spark, tables_dir, "tally_messages"), root)
     view = live_results.current_view(spark, root, "party_results_summary")
-    if view is None:
-        return spark.createDataFrame([], "party_name string, total_votes bigint, "
-                                         "share_pct double, candidates_with_votes bigint, "
-                                         "seats_led bigint")
-    return view
+    return spark.createDataFrame([], PARTY_RESULTS) if view is None else view
+
+
+def election_night_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Votes counted live while party results follow the published counts; stopped once the
+    results hold every vote of the topic, and returns them."""
+    night = start_election_night(spark, topic_stream(spark, tables_dir, "vote_messages"),
+                                 dimension(spark, tables_dir), new_run_dir(spark, "election_night_live"))
+    try:
+        night.catch_up()
+    finally:
+        night.stop()
+    view = night.party_results()
+    return spark.createDataFrame([], PARTY_RESULTS) if view is None else view
 
 
 def ledger_from_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

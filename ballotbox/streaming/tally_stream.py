@@ -38,14 +38,19 @@ class TallyPaths:
         return f"{self.root}/checkpoints/{stage}"
 
 
-def publish_changes(changelog_dir: str):
+def publish_changes(changelog_dir: str, print_changes: bool = False):
     """A ``foreachBatch`` function writing a micro-batch's changed rows as JSON
-    messages to their own batch folder; an empty micro-batch writes nothing."""
+    messages to their own batch folder; an empty micro-batch writes nothing.
+    ``print_changes`` prints them too, a line each and in full."""
     def write(batch: DataFrame, batch_id: int) -> None:
         messages = batch.select(row_to_json(*batch.columns).alias("value")).persist()
         try:
             if not messages.isEmpty():
                 overwrite_batch(messages, changelog_dir, batch_id)
+                if print_changes:
+                    print(f"Changed counts of batch {batch_id}:")
+                    for message in messages.toLocalIterator():
+                        print(message.value)
         finally:
             messages.unpersist()
     return write
@@ -61,19 +66,19 @@ def running_turnout(events: DataFrame) -> DataFrame:
     return ops.votes_per_constituency(event_time(events))
 
 
-def start_count(counts: DataFrame, paths: TallyPaths, stage: str,
-                trigger: str | None) -> StreamingQuery:
+def start_count(counts: DataFrame, paths: TallyPaths, stage: str, trigger: str | None,
+                print_changes: bool = False) -> StreamingQuery:
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(publish_changes(paths.changelog))
+              .foreachBatch(publish_changes(paths.changelog, print_changes))
               .option("checkpointLocation", paths.checkpoint(stage)))
     return finish(with_trigger(writer, trigger).start(), trigger)
 
 
 def run_vote_tally(messages: DataFrame, dimension: DataFrame, root: str,
-                   trigger: str | None = None) -> StreamingQuery:
+                   trigger: str | None = None, print_changes: bool = False) -> StreamingQuery:
     """Start (or resume) the live count over the ``messages`` stream under ``root``."""
     counts = running_tally(parse_vote_stream(messages), dimension)
-    return start_count(counts, TallyPaths(root), "tally", trigger)
+    return start_count(counts, TallyPaths(root), "tally", trigger, print_changes)
 
 
 def run_constituency_turnout(messages: DataFrame, root: str,

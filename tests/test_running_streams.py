@@ -13,6 +13,7 @@ from ballotbox.plans import streams
 from ballotbox.sources.messages import message_stream, read_message_log, vote_events
 from ballotbox.sources.tables import read_table, table_path
 from ballotbox.streaming import buckets, tally_stream
+from ballotbox.streaming.election_night import start_election_night
 from tests import hand_election as he
 from tests.conftest import data_dir
 
@@ -59,8 +60,37 @@ def test_stored_state_equals_the_batch_count_after_a_restart(spark, tmp_path):
         assert sorted(map(str, held.collect())) == sorted(map(str, counted.collect()))
 
 
+def test_results_follow_the_count_across_a_stop(spark, tmp_path, capsys):
+    topic, root = str(tmp_path / "topic"), str(tmp_path / "run")
+    tables = he.create_tables(spark)
+    dimension = ops.candidate_dimension(tables["candidates"], tables["constituencies"], tables["parties"])
+
+    def results(*batches):
+        night = start_election_night(spark, message_stream(spark, topic), dimension, root, print_changes=True)
+        try:
+            for batch in batches:
+                he.write_vote_batch(topic, batch)
+                night.catch_up()
+            assert night.count.isActive and night.results.isActive
+        finally:
+            night.stop()
+        return {r.party_name: tuple(r)[1:] for r in night.party_results().collect()}
+
+    os.makedirs(topic)
+    assert results(0) == {"Alpha": (4, 57.1, 2, 2), "Beta": (2, 28.6, 2, 0), "Gamma": (1, 14.3, 1, 1)}
+    assert '"candidate_id":"c1"' in capsys.readouterr().out
+    # A count that failed after publishing writes its last micro-batch again.
+    changelog = f"{root}/count/changelog"
+    last = sorted(os.listdir(changelog))[-1]
+    again = spark.read.parquet(f"{changelog}/{last}").collect()
+    spark.createDataFrame(again, "value string").write.mode("overwrite").parquet(f"{changelog}/{last}")
+    assert results(1, 2) == {"Alpha": (4, 30.8, 2, 2), "Beta": (4, 30.8, 3, 0), "Gamma": (5, 38.5, 2, 1)}
+    with pytest.raises(ValueError):
+        start_election_night(spark, message_stream(spark, topic), dimension, root, refresh_seconds=2)
+
+
 @pytest.mark.parametrize("job", ["streaming_vote_tally", "stream_tally_changelog", "stream_votes_per_constituency",
-                                 "stream_live_results", "ledger_from_stream"])
+                                 "stream_live_results", "ledger_from_stream", "election_night_live"])
 def test_an_empty_topic_gives_an_empty_result(spark, tmp_path, job):
     for name in ("parties", "constituencies", "candidates", "voters"):
         read_table(spark, data_dir("sf0.001"), name).write.parquet(table_path(str(tmp_path), name))
