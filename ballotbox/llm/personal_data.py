@@ -24,10 +24,15 @@ FORMS = {
 }
 HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-# A word with four digits or more; such words may be identifiers of unknown forms.
 SPACE = r" \x09-\x0D"
-MENTION = rf"(?<![^{SPACE}])[^{SPACE}0-9]*+(?:[0-9][^{SPACE}0-9]*+){{4}}[^{SPACE}]*+"
-
+# What may be an identifier of an unknown form, if it stands where identifiers do: numbers of 4 to
+# 19 digits over one or several words, addresses spelled out, and words with four digits or more.
+GAP = "[() ./-]{0,3}"
+NUMBER = rf"(?<![0-9]{GAP})(?<![^{SPACE}(])[(]?[0-9](?:{GAP}+[0-9]){{3,18}}+(?!{GAP}[0-9])(?![^{SPACE}.,;:!?)])"
+SPELLED = (rf"(?<![^{SPACE}]){LOCAL}++ [(\[]?at[)\]]? [A-Za-z0-9-]++"
+           r"(?: [(\[]?dot[)\]]? [A-Za-z0-9-]++)++")
+WORD = rf"(?<![^{SPACE}])[^{SPACE}0-9]*+(?:[0-9][^{SPACE}0-9]*+){{4}}[^{SPACE}]*+"
+MENTION = f"{NUMBER}|{SPELLED}|{WORD}"
 
 def matches(text: Column, form: str) -> Column:
     """All matches of a pattern, left to right, as ``start``, ``end`` (exclusive) and ``value``.
@@ -132,7 +137,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     code points, by kind and place. A null text has none; each repeated row gets a row;
     columns of these names are replaced.
     """
-    docs = docs.drop("base", "spans", "row")
+    given = [F.col(f"`{name}`") for name in docs.columns if name not in ("text", "base", "spans")]
+    docs = docs.select("text", F.struct(F.lit(0).alias("_"), *given).alias("given"))
     text = F.coalesce("text", F.lit(""))
     other = F.when(text.rlike(MENTION), matches(text, MENTION)).otherwise(
         F.array().cast("array<struct<start:int,end:int,value:string>>"))
@@ -161,7 +167,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                            s.end.alias("end"), s.kind.alias("kind")))),
         lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end")))
     return (rows.join(found, "row", "left").withColumns({"spans": every, "base": plain})
-            .drop("row", "mentions", "found"))
+            .select("given.*", "base", "spans").drop("_"))
 
 
 def written(spans: Column) -> Column:

@@ -198,6 +198,22 @@ def test_contexts_discover_unseen_identifiers(spark):
     assert [(s.kind, s.start, s.end) for s in spans] == [("phone", 18, 28)]
 
 
+def test_contexts_discover_identifiers_of_several_words(spark):
+    texts = [f"please call me at +1 555 010-{2000 + k} today" for k in range(40)]
+    texts += [f"so write to user{k}@example.com soon" for k in range(40)]
+    unseen = {"please call me at (555) 010-9999 today": (18, 32), "please call me at 555 010 9999. Thanks": (18, 30),
+              "so write to jo at example dot com soon": (12, 33), "so write to jo [at] mail dot example [dot] org": (12, 46)}
+    clean = ["they met at noon dot by dot", "rows 555 010 9999 were read", "look at example dot com today",
+             "1 2 3 4 " * 10_000 + "x", "(" * 20_000 + "5", "a at b" + " dot c" * 20_000, "7 ( " * 20_000]
+    docs = spark.createDataFrame([(k, text, "f", "o") for k, text in enumerate(texts + [*unseen] + clean)],
+                                 "doc_id long, text string, found string, other string")
+    judged = personal_data.find_personal_data(docs)
+    assert judged.columns == ["doc_id", "found", "other", "base", "spans"]
+    spans = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in judged.where("doc_id >= 80").collect()}
+    assert [spans[80 + k] for k in range(len(unseen))] == [[place] for place in unseen.values()]
+    assert not any(spans[84 + k] for k in range(len(clean)))
+
+
 def test_urls_follow_the_longest_entry(spark):
     entries = spark.createDataFrame(
         [("com", "/", False, "allow"), ("a.com", "/en/", False, "block"), ("b.org", "/x", True, "block")],
