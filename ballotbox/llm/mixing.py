@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -67,10 +67,39 @@ def nearest_targets(sizes: dict, weights: dict, most: float) -> dict:
     return dict.fromkeys(sizes, 0.0) | limited(high)
 
 
+def connected(sets: Iterable[tuple]) -> list[list[tuple]]:
+    """Sets of sources in groups that have no source in common."""
+    above: dict = {}
+
+    def top(source):
+        while above.setdefault(source, source) != source:
+            above[source] = source = above[above[source]]
+        return source
+
+    sets = [members for members in sets if members]
+    for members in sets:
+        for source in members[1:]:
+            above[top(source)] = top(members[0])
+    groups: dict = defaultdict(list)
+    for members in sets:
+        groups[top(members[0])].append(members)
+    return list(groups.values())
+
+
 def route(sizes: dict[tuple, int], quotas: dict, repeats: int) -> dict[tuple, int]:
     """Words to take of each set of sources, at least cost.
 
-    ``sizes`` has the words of each set; each can be used ``repeats`` times, the n-th time at
+    Groups of sources that share no document don't affect each other, so each has a flow of its own.
+    """
+    taken = dict.fromkeys(sizes, 0)
+    for group in connected(sizes):
+        own = {source: quotas[source] for members in group for source in members if source in quotas}
+        taken |= _flow({members: sizes[members] for members in group}, own, repeats)
+    return taken
+
+
+def _flow(sizes: dict[tuple, int], quotas: dict, repeats: int) -> dict[tuple, int]:
+    """``sizes`` has the words of each set; each can be used ``repeats`` times, the n-th time at
     cost n - 1. Successive cheapest paths fill the quotas as far as possible.
     """
     # Arcs as [to, capacity left, cost, number of the reverse arc]
@@ -119,7 +148,7 @@ def route(sizes: dict[tuple, int], quotas: dict, repeats: int) -> dict[tuple, in
 
 
 def mix(docs: DataFrame, quotas: dict, repeats: int = 2, seed: int = 0, leaf: int = 2000,
-        most_sets: int = 20_000) -> DataFrame:
+        most_sets: int = 1_000_000) -> DataFrame:
     """Choose how often to take each document so that its sources reach their quotas.
 
     ``docs`` has ``doc_id``, ``sources`` (an array; null and repeated members are allowed)

@@ -74,13 +74,16 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries
     """Query id, vector id and inner product of the ``most`` best candidates of each query."""
     forest = PrefixForest(vectors, trees, seed)
     least = max(50 * most, int(share * len(ids)))
-    rough = vectors.astype(np.float32)  # ranks the candidates; the best are scored exactly
+    # Single precision ranks the candidates, unless products would overflow it; the best are scored exactly.
+    largest = max(np.abs(vectors).max(initial=0), np.abs(queries).max(initial=0))
+    kind = np.float32 if largest < 1e15 else np.float64
+    rough = vectors.astype(kind)
     found: tuple[list, list, list] = ([], [], [])
     for number, marked in enumerate(forest.candidates(forest.hashes(queries), least)):
         query = queries[number]
         at = np.flatnonzero(marked & (ids != query_ids[number]))
         if len(at) > most:
-            scores = rough[at] @ query.astype(np.float32)
+            scores = rough[at] @ query.astype(kind)
             last = np.partition(scores, len(at) - most)[len(at) - most]
             at = at[scores >= last - 1e-4 * max(1.0, abs(float(last)))]
         scores = (vectors[at] * query).sum(axis=1)

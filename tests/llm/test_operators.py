@@ -159,6 +159,25 @@ def test_mix_reaches_quotas_of_overlapping_sources(spark, empty):
     assert mixing.mix(docs.limit(0), quotas).count() == 0
 
 
+def test_many_sources_reach_their_quotas(spark):
+    docs = spark.range(100_000).selectExpr("id AS doc_id", "array(CAST(id % 50000 AS string)) AS sources",
+                                           "10L AS size")
+    quotas = {str(k): 10 * (k % 5) for k in range(50_000)}
+    taken = (mixing.mix(docs, quotas).groupBy(F.col("sources")[0].cast("long").alias("source"))
+             .agg(F.sum(F.col("copies") * F.col("size")).alias("taken")))
+    assert taken.count() == 50_000 and taken.where("taken <> 10 * (source % 5)").count() == 0
+
+
+def test_flows_of_separate_sources_equal_one_flow():
+    draw = random.Random(8)
+    sizes = {tuple(sorted(draw.sample("abcdefghij", draw.choice([1, 1, 2])))): draw.randint(1, 90) for _ in range(9)}
+    quotas = {source: draw.randint(0, 150) for source in "abcdefghij"}
+    apart, whole = mixing.route(sizes, quotas, 2), mixing._flow(sizes, quotas, 2)
+    assert sum(apart.values()) == sum(whole.values())
+    again = [sum(max(0, flow[s] - sizes[s]) for s in sizes) for flow in (apart, whole)]
+    assert again[0] == again[1]
+
+
 def test_targets_stop_at_the_limit():
     assert mixing.weighted_targets({"a": 10, "b": 100}, {"a": 3, "b": 1}, 120, 2) == {"a": 20.0, "b": 100.0}
 
@@ -268,6 +287,14 @@ def test_pairs_that_occur_once_count(spark):
     assert scores[0] > scores[1] + 0.5
 
 
+def test_neighbours_of_very_large_vectors_and_ties(spark):
+    rows = [(k, [1e39 * (1 + k // 2), -1e39]) for k in range(40)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.search(table, table.where("vec_id = 0"), most=5).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [38, 39, 36, 37, 34]
+    assert got[0].score == 1e39 * (1e39 * 20) + 1e39 * 1e39
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(4).standard_normal((3000, 16))
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
