@@ -24,15 +24,15 @@ FORMS = {
 }
 HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-SPACE = r" \x09-\x0D"
+SPACE = r"\s"  # blank and \x09 to \x0D
 # What may be an identifier of an unknown form, if it stands where identifiers do: numbers of 4 to
 # 19 digits over one or several words, addresses spelled out, and words with four digits or more.
 GAP = "[() ./-]{0,3}"
-NUMBER = rf"(?<![0-9]{GAP})(?<![^{SPACE}(])[(]?[0-9](?:{GAP}+[0-9]){{3,18}}+(?!{GAP}[0-9])(?![^{SPACE}.,;:!?)])"
-SPELLED = (rf"(?<![^{SPACE}]){LOCAL}++ [(\[]?at[)\]]? [A-Za-z0-9-]++"
+NUMBER = rf"[(]?[0-9](?<![0-9]{GAP}[(]?[0-9])(?:{GAP}+[0-9]){{3,18}}+(?!{GAP}[0-9])(?![^{SPACE}.,;:!?)])"
+SPELLED = (rf"{LOCAL}++ [(\[]?at[)\]]? [A-Za-z0-9-]++"
            r"(?: [(\[]?dot[)\]]? [A-Za-z0-9-]++)++")
-WORD = rf"(?<![^{SPACE}])[^{SPACE}0-9]*+(?:[0-9][^{SPACE}0-9]*+){{4}}[^{SPACE}]*+"
-MENTION = f"{NUMBER}|{SPELLED}|{WORD}"
+WORD = rf"[^{SPACE}0-9]*+(?:[0-9][^{SPACE}0-9]*+){{4}}[^{SPACE}]*+"
+MENTION = rf"(?<![^{SPACE}])(?:{NUMBER}|{SPELLED}|{WORD})"
 
 def matches(text: Column, form: str) -> Column:
     """All matches of a pattern, left to right, as ``start``, ``end`` (exclusive) and ``value``.
