@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ballotbox.llm.bloom import build_filter, may_hold
 from ballotbox.llm.components import components
-from ballotbox.llm.tables import stored
+from ballotbox.llm.tables import settled, stored
 from ballotbox.llm.words import hash_words, mix, shingles, slices
 
 SPARE = 2  # up to so many empty parts needn't be compared
@@ -87,14 +87,15 @@ def _chained(parts: DataFrame) -> DataFrame:
             .mapInArrow(_chain, "part long, common long, a long, b long"))
 
 
-def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def candidate_links(docs: DataFrame, width: int, percent: int, portions: int = 4) -> DataFrame:
     """Links ``a``, ``b`` that chain all sets with an equal part.
 
     A set takes part only if it has as many parts in common with others as a link demands, so
-    a passage that many documents share doesn't bring them together.
+    a passage that many documents share doesn't bring them together. There are far more parts
+    than links, so they are compared in ``portions``, and the disks hold one of these at a time.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch], portion: int) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task's rows send their parts once
         for _, sets in text_sets(batches, width):
             found = [(parts, np.full(len(parts), key), np.full(len(parts), common))
@@ -103,12 +104,16 @@ def candidate_links(docs: DataFrame, width: int, percent: int) -> DataFrame:
                      for parts, common in signatures(own, percent)]
             if found:
                 parts, keys, common = map(np.concatenate, zip(*found))
+                own = parts % np.uint64(portions) == portion
+                parts, keys, common = parts[own], keys[own], common[own]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(parts.view(np.int64)), pa.array(keys), pa.array(common)],
                     ["part", "own", "common"])
 
-    links = stored(_chained(docs.select("text").mapInArrow(cut, "part long, own long, common long")),
-                   "equal-parts")
+    links = reduce(DataFrame.unionByName, [
+        stored(_chained(docs.select("text").mapInArrow(partial(cut, portion=k),
+                                                       "part long, own long, common long")), "equal-parts")
+        for k in range(portions)])
     members = links.select("part", "common", F.explode(F.array("a", "b")).alias("own")).distinct()
     able = (members.groupBy("own", "common").agg(F.count("*").alias("n")).where("n >= common")
             .select("own", "common"))
@@ -192,7 +197,15 @@ def join_similar(docs: DataFrame, width: int = 3, percent: int = 90, block: int
                  pa.array(keys, pa.int64())], ["doc_id", "n_shingles", "own"])
 
     rows = stored(docs.mapInArrow(summarise, "doc_id long, n_shingles long, own long"), "set-keys")
-    groups = stored(components(candidate_links(docs, width, percent)), "candidate-groups")
+    named = settled(docs.sparkSession, lambda: _set_names(docs, rows, width, percent, block), "set-names")
+    return (rows.join(named, "own", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def _set_names(docs: DataFrame, rows: DataFrame, width: int, percent: int, block: int) -> DataFrame:
+    """The ``component_id`` of each set ``own`` of ``rows``."""
+    groups = settled(docs.sparkSession, lambda: components(candidate_links(docs, width, percent)),
+                     "candidate-groups")
     candidates = docs.sparkSession.sparkContext.broadcast(
         build_filter(groups.select(F.col("node").alias("key"))))
 
@@ -234,6 +247,4 @@ def join_similar(docs: DataFrame, width: int = 3, percent: int = 90, block: int
                    .select("own", F.coalesce("component", "own").alias("component"), "doc_id")
                    .groupBy("own", "component").agg(F.min("doc_id").alias("least")), "set-groups")
     least = final.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = stored(final.join(least, "component").select("own", "component_id"), "set-names")
-    return (rows.join(named, "own", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    return final.join(least, "component").select("own", "component_id")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ballotbox.llm.tables import stored
+from ballotbox.llm.tables import settled, stored
 
 KEY = ["k1", "k2"]
 
@@ -93,9 +93,8 @@ def _near_repetitions(lines: DataFrame) -> DataFrame:
             .join(texts.toDF("other", "other_words"), "other").where(agree).select("first").distinct())
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
-    """``doc``, ``content`` and ``removed``, the sorted numbers of the lines that repeat earlier ones."""
-    lines = _lines(docs)
+def _repetitions(lines: DataFrame, min_words: int) -> DataFrame:
+    """Keys of the lines that occur again or are ``near`` an earlier one, and where they come ``first``."""
     half = F.when(F.col("n") >= min_words, _halves())
     distinct = stored(lines.withColumn("half", half).groupBy(*KEY).agg(
         F.min(_place()).alias("first"), F.count("*").alias("copies"), F.first("half").alias("half")),
@@ -106,8 +105,13 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     texts = stored(lines.select(*KEY, _place().alias("first"), "n", "words")
                    .join(close.join(distinct.select(*KEY, "first"), KEY), [*KEY, "first"]), "line-texts")
     near = _near_repetitions(texts.dropDuplicates(["first"])).withColumn("near", F.lit(True))
-    repeated = stored(distinct.join(near, "first", "left").where("copies > 1 or near")
-                      .select(*KEY, "first", "near"), "repeated-lines")
+    return distinct.join(near, "first", "left").where("copies > 1 or near").select(*KEY, "first", "near")
+
+
+def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
+    """``doc``, ``content`` and ``removed``, the sorted numbers of the lines that repeat earlier ones."""
+    lines = _lines(docs)
+    repeated = settled(docs.sparkSession, lambda: _repetitions(lines, min_words), "repeated-lines")
     return (lines.select("doc", "content", "line", *KEY).join(repeated, KEY)
             .where(F.coalesce("near", F.lit(False)) | (_place() != F.col("first")))
             .groupBy("doc", "content").agg(F.array_sort(F.collect_set("line")).alias("removed")))

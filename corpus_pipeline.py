@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ballotbox.llm import jaccard_join, language_id, line_dedup, mixing, packing
 from ballotbox.llm.queries import read, source_weights, vocabulary_file
-from ballotbox.llm.tables import stored
+from ballotbox.llm.tables import settled, stored
 
 LEAST_SCORE = 0.3  # of a text's letter runs that must belong to its language
 MOST_COPIES = 2  # of a document, to bring the sources near their weights
@@ -55,6 +55,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     """
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("given")),
                   "numbered-documents")
+    copies = settled(spark, lambda: _near_copies(rows), "copies")
+    return rows.join(copies, "row", "left_anti").select("given.*")
+
+
+def _near_copies(rows: DataFrame) -> DataFrame:
+    """Each ``row`` that is a copy of another one."""
     groups = stored(jaccard_join.join_similar(
         rows.select(F.col("row").alias("doc_id"), "given.text"), width=5, percent=80)
         .select(F.col("doc_id").alias("row"), "component_id"), "near-copies")
@@ -62,8 +68,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     members = stored(groups.join(shared, "component_id").join(rows.select("row", "given.doc_id"), "row"), "members")
     first = members.groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).getField("row").alias("first"))
-    copies = stored(members.join(first, "component_id").where("row <> first").select("row"), "copies")
-    return rows.join(copies, "row", "left_anti").select("given.*")
+    return members.join(first, "component_id").where("row <> first").select("row")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -99,8 +104,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each but the last is written and read back."""
-    docs = read(spark, tables_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, tables_dir), "pipeline")
-    return STAGES[-1][1](spark, docs, tables_dir)
+    """Apply all stages to ``documents``; each but the last is written and read back.
+
+    What a stage has written is removed once the next one is done.
+    """
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read(spark, tables_dir, "documents")
+        return settled(spark, lambda: stages[-1][1](spark, after(stages[:-1]), tables_dir), "pipeline")
+
+    return STAGES[-1][1](spark, after(STAGES[:-1]), tables_dir)

@@ -1,5 +1,7 @@
 """Rows that once stopped a job or took clean documents along. All texts are made up for the tests."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ import corpus_pipeline
 from ballotbox.llm import language_id, personal_data, url_filter
 from ballotbox.llm.queries import repeated_lines, vocabulary_file
 from ballotbox.llm.tokenizer import WordTokenizer
+from ballotbox.session import shared_root
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, score string, size string, "
           "sources string, copies string, again string, removed_lines string, given string, row string")
@@ -42,6 +45,17 @@ def test_stages_keep_given_columns_and_take_empty_tables(spark, documents, name,
     assert stage(spark, documents.limit(0), "").count() == 0
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:3])
+def test_stages_leave_only_the_tables_that_their_result_reads(spark, documents, name, stage):
+    def tables():
+        return {path.parent.name for path in Path(shared_root(spark).removeprefix("file:")).rglob("*.parquet")}
+
+    before = tables()
+    kept = stage(spark, documents, "")
+    assert tables() - before == {path.split("/")[-2] for path in kept.inputFiles()}
+    assert kept.count()
+
+
 def test_packing_takes_repeated_and_null_ids(spark, documents):
     packed = corpus_pipeline.pack_sequences(spark, documents, "")
     assert packed.where("piece = 0").count() == documents.count()
