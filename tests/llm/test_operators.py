@@ -278,6 +278,23 @@ def test_scores_dont_depend_on_the_room_in_the_filters(spark):
     assert abs(sum(sums[0].values()) - sum(sums[1].values())) < 0.001 * -sum(sums[0].values())
 
 
+def test_rare_pairs_are_sent_in_packed_blocks(spark, monkeypatch):
+    draw, sent = random.Random(6), []
+    texts = [" ".join(f"w{draw.randrange(3000)}" for _ in range(400)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    look_up = language_model._rare_pair_gains
+    monkeypatch.setattr(language_model, "_rare_pair_gains",
+                        lambda asked, *rest: sent.append(asked.agg(
+                            F.sum(F.length("pairs")), F.sum(F.length("texts")), F.count("*")).first())
+                        or look_up(asked, *rest))
+    words = language_model.word_counts(docs)
+    model = language_model.learn(docs, words, 1 << 12)
+    assert model.pairs.skipped and language_model.score_texts(docs, model, words).count() == len(texts)
+    pairs = [portion[0] // 8 for portion in sent]
+    assert all(portion[1] == 4 * n and portion[2] < n / 2 for portion, n in zip(sent, pairs))
+    assert max(pairs) < sum(pairs) / 2  # one portion of the texts at a time
+
+
 def test_pairs_that_occur_once_count(spark):
     texts = [" ".join(f"w{k} v{k}" for k in range(50)), " ".join(f"w{k} v{k + 1}" for k in range(0, 48, 2))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
